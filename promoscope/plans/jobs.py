@@ -7,13 +7,16 @@ result DataFrame without running it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promoscope.functions.constants import MIN_LIFT_DAYS
 from promoscope.operators import explore, exposure, lift, quality, reports
-from promoscope.plans import checks
+from promoscope.plans import checks, refresh
 from promoscope.plans.model import Gold, Silver
+from promoscope.sources import warehouse
 from promoscope.sources.raw import read_raw
 
 LINE_KEY = ["household_key", "basket_id", "product_id", "day"]
@@ -343,22 +346,96 @@ def dq_distinct_events(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def _stored_gold(spark: SparkSession, raw_dir: str) -> Gold:
+    """Gold over checkpointed silver tables, with the lift fact checkpointed too.
+
+    The suites run dozens of checks over the same tables; storing them once
+    keeps each check a scan of a typed table.
+    """
+    gold = Gold(spark, _silver(spark, raw_dir).checkpointed())
+    gold.__dict__["fact_campaign_lift"] = gold.fact_campaign_lift.checkpoint(eager=True)
+    return gold
+
+
 def dq_silver_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return checks.silver_suite(_silver(spark, raw_dir))
+    return checks.silver_suite(_silver(spark, raw_dir).checkpointed())
 
 
 def dq_gold_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return checks.gold_suite(_gold(spark, raw_dir))
+    return checks.gold_suite(_stored_gold(spark, raw_dir))
 
 
 def dq_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    g = _gold(spark, raw_dir)
+    g = _stored_gold(spark, raw_dir)
     report = checks.silver_suite(g.silver).unionByName(checks.gold_suite(g))
     return quality.dq_summary(report)
 
 
-# Reading a chosen projection of a cleaned table.
+# Loads and storage. Each job builds its tables in a fresh folder inside the
+# session's shared checkpoint folder and returns what it stored, read back.
+
+def full_refresh_write(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the raw sales lines to a table twice with the same call; read the table back."""
+    root = warehouse.new_warehouse_root(spark)
+    warehouse.create_layers(spark, root, ["bronze"])
+    raw = read_raw(spark, raw_dir, "transaction_data")
+    path = warehouse.table_path(root, "bronze", "transaction_data")
+    for _ in range(2):
+        warehouse.full_refresh_write(raw, "bronze.transaction_data", path)
+    return spark.table("bronze.transaction_data")
+
+
+def load_timestamp(spark: SparkSession, raw_dir: str) -> DataFrame:
+    loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return refresh.stamp_load_time(_silver(spark, raw_dir).transaction_data, loaded_at)
+
+
+def household_bucketed_write(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store cleaned sales lines in 64 buckets by household; read the table back."""
+    root = warehouse.new_warehouse_root(spark)
+    warehouse.create_layers(spark, root, ["silver"])
+    name = "silver.transaction_data_by_household"
+    path = warehouse.table_path(root, "silver", "transaction_data_by_household")
+    warehouse.bucketed_write(_silver(spark, raw_dir).transaction_data, name, path, "household_key", 64)
+    return spark.table(name)
+
 
 def table_read(spark: SparkSession, raw_dir: str) -> DataFrame:
-    lines = _silver(spark, raw_dir).transaction_data
-    return lines.select("household_key", "day", "product_id", "sales_value")
+    """Store cleaned sales lines as a warehouse table, then read four of its columns."""
+    root = warehouse.new_warehouse_root(spark)
+    warehouse.create_layers(spark, root, ["silver"])
+    warehouse.full_refresh_write(_silver(spark, raw_dir).transaction_data, "silver.transaction_data",
+                                 warehouse.table_path(root, "silver", "transaction_data"))
+    return warehouse.table_read(spark, "silver.transaction_data", ["household_key", "day", "product_id", "sales_value"])
+
+
+def bronze_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return refresh.bronze_load(spark, raw_dir, warehouse.new_warehouse_root(spark))
+
+
+def silver_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    root = warehouse.new_warehouse_root(spark)
+    audit = refresh.LoadAudit(spark, root)
+    refresh.bronze_load(spark, raw_dir, root, audit)
+    return refresh.silver_load(spark, root, audit)
+
+
+def load_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    root = warehouse.new_warehouse_root(spark)
+    audit = refresh.LoadAudit(spark, root)
+    refresh.bronze_load(spark, raw_dir, root, audit)
+    refresh.silver_load(spark, root, audit)
+    return audit.save()
+
+
+def warehouse_publish(spark: SparkSession, raw_dir: str) -> DataFrame:
+    root = warehouse.new_warehouse_root(spark)
+    audit = refresh.LoadAudit(spark, root)
+    refresh.bronze_load(spark, raw_dir, root, audit)
+    refresh.silver_load(spark, root, audit)
+    refresh.publish_gold(spark, root, refresh.stored_silver(spark))
+    return refresh.published_objects(spark)
+
+
+def warehouse_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return refresh.warehouse_refresh(spark, raw_dir, warehouse.new_warehouse_root(spark))

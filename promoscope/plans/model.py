@@ -64,6 +64,20 @@ class Silver:
     def transaction_data(self) -> DataFrame:
         return cleanse.silver_transactions(self.raw["transaction_data"])
 
+    def checkpointed(self) -> "Silver":
+        """The same model with its two large tables written once to the checkpoint folder.
+
+        Use this before running many checks over the silver layer: every check
+        then scans stored, typed sales lines and promotions instead of
+        re-parsing the raw feeds, and a lost executor costs a re-read, not a
+        re-parse. Tables derived from them, such as the completed
+        demographics, are rebuilt from the stored copies.
+        """
+        stored = Silver(self.raw)
+        stored.__dict__["transaction_data"] = self.transaction_data.checkpoint(eager=True)
+        stored.__dict__["causal_data"] = self.causal_data.checkpoint(eager=True)
+        return stored
+
     def tables(self) -> dict[str, DataFrame]:
         """The eight stored silver tables by raw table name."""
         return {

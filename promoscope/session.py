@@ -20,7 +20,11 @@ JOB_SETTINGS: dict[str, str] = {
 def build_session(master: str | None = None, app_name: str = "promoscope", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with :data:`JOB_SETTINGS` applied."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
     if master:
         builder = builder.master(master)
     settings = dict(JOB_SETTINGS)

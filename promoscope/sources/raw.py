@@ -18,11 +18,22 @@ def raw_path(base: str, table: str) -> str:
     return posixpath.join(base.rstrip("/"), f"{table}.parquet")
 
 
-def read_raw(spark: SparkSession, base: str, table: str) -> DataFrame:
-    """Read one raw feed with its declared schema."""
+def read_raw(spark: SparkSession, base: str, table: str, balance: bool = True) -> DataFrame:
+    """Read one raw feed with its declared schema.
+
+    With ``balance``, a feed stored in fewer splits than the session has cores
+    (one large row group, say) is hashed across the cores on its whole row, so
+    that parsing does not run as a single task. Feeds that already have
+    enough splits, as any large feed on a cluster does, are read as they are.
+    """
     if table not in RAW_TABLES:
         raise ValueError(f"unknown raw table {table!r}")
-    return spark.read.schema(raw_schema(table)).parquet(raw_path(base, table))
+    df = spark.read.schema(raw_schema(table)).parquet(raw_path(base, table))
+    if balance:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, *df.columns)
+    return df
 
 
 def read_all_raw(spark: SparkSession, base: str) -> dict[str, DataFrame]:
