@@ -406,6 +406,43 @@ _BODIES: dict[str, str] = {
                                   "fact_coupon_redemption) AS o, (SELECT count(*) FROM s_coupon_redempt) AS e)"),
 }
 
+_RAW_LINE_COLUMNS = ["household_key", "basket_id", "day", "product_id", "quantity", "sales_value", "store_id",
+                     "retail_disc", "trans_time", "week_no", "coupon_disc", "coupon_match_disc"]
+_SILVER_COUNTS = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {cte}"
+    for t, cte in [("campaign_desc", "s_campaign_desc"), ("campaign_table", "s_campaign_table"),
+                   ("causal_data", "s_causal_data"), ("coupon", "s_coupon"), ("coupon_redempt", "s_coupon_redempt"),
+                   ("hh_demographic", "s_households"), ("product", "s_product"),
+                   ("transaction_data", "s_transactions")])
+_BRONZE_COUNTS = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}"
+    for t in ["campaign_desc", "campaign_table", "causal_data", "coupon", "coupon_redempt", "hh_demographic",
+              "product", "transaction_data"])
+_GOLD_COUNTS = " UNION ALL ".join(
+    f"SELECT 'gold' AS layer, '{name}' AS table_name, count(*) AS rows FROM {cte}"
+    for name, cte in [("calendar_seed", "calendar"), ("dim_date", "dim_date"), ("dim_household", "dim_household"),
+                      ("dim_product", "s_product"), ("dim_campaign", "dim_campaign"),
+                      ("dim_store", "(SELECT store_id FROM s_transactions UNION SELECT store_id FROM s_causal_data)"),
+                      ("dim_coupon", "dim_coupon"), ("fact_transactions", "s_transactions"),
+                      ("fact_campaign_lift", "campaign_lift"), ("fact_coupon_redemption", "fact_coupon_redemption"),
+                      ("fact_store_promotion", "fact_store_promotion")])
+
+_BODIES.update({
+    "streaming_transaction_cleanse": "SELECT * FROM s_transactions",
+    "streaming_exposure_spend": "SELECT * FROM period_spend",
+    "household_bucketed_write": "SELECT * FROM s_transactions",
+    "full_refresh_write": "SELECT * FROM transaction_data",
+    "csv_raw_ingest": (
+        "SELECT " + ", ".join(f"nullif({c}, '') AS {c}" for c in _RAW_LINE_COLUMNS)
+        + " FROM transaction_data WHERE NOT ("
+        + " OR ".join(f"coalesce({c}, '') LIKE '%,%'" for c in _RAW_LINE_COLUMNS) + ")"),
+    "bronze_load": _BRONZE_COUNTS,
+    "silver_load": _SILVER_COUNTS,
+    "warehouse_refresh": (
+        "SELECT 'bronze' AS layer, table_name, rows FROM (" + _BRONZE_COUNTS + ") UNION ALL "
+        + "SELECT 'silver' AS layer, table_name, rows FROM (" + _SILVER_COUNTS + ") UNION ALL " + _GOLD_COUNTS),
+})
+
 # Which common table expressions each body needs, in dependency order.
 _ORDER = list(_CTES)
 

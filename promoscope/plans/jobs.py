@@ -8,6 +8,7 @@ result DataFrame without running it.
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from promoscope.operators import explore, exposure, lift, quality, reports
 from promoscope.plans import checks, refresh
 from promoscope.plans.model import Gold, Silver
 from promoscope.sources import warehouse
-from promoscope.sources.raw import read_raw
+from promoscope.sources.raw import raw_stream_source, read_raw
+from promoscope.streaming import transactions as streams
 
 LINE_KEY = ["household_key", "basket_id", "product_id", "day"]
 
@@ -439,3 +441,30 @@ def warehouse_publish(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def warehouse_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     return refresh.warehouse_refresh(spark, raw_dir, warehouse.new_warehouse_root(spark))
+
+
+# Streaming. The raw sales feed is read as a file stream; each job runs until
+# what has arrived is processed, runs once more from its checkpoint to show a
+# restart adds nothing, and returns the sink's contents.
+
+def _stream_folders(spark: SparkSession) -> tuple[str, str]:
+    root = warehouse.new_warehouse_root(spark, "stream")
+    return posixpath.join(root, "sink"), posixpath.join(root, "checkpoint")
+
+
+def streaming_transaction_cleanse(spark: SparkSession, raw_dir: str) -> DataFrame:
+    source = raw_stream_source(raw_dir, "transaction_data")
+    sink, checkpoint = _stream_folders(spark)
+    for _ in range(2):
+        streams.start_transaction_cleanse(spark, source, sink, checkpoint).awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def streaming_exposure_spend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _silver(spark, raw_dir)
+    windows = exposure.exposure_windows(s.campaign_table, s.campaign_desc)
+    source = raw_stream_source(raw_dir, "transaction_data")
+    sink, checkpoint = _stream_folders(spark)
+    for _ in range(2):
+        streams.start_exposure_spend(spark, source, s.product, windows, sink, checkpoint).awaitTermination()
+    return streams.read_exposure_spend(spark, sink)

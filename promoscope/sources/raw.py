@@ -18,6 +18,15 @@ def raw_path(base: str, table: str) -> str:
     return posixpath.join(base.rstrip("/"), f"{table}.parquet")
 
 
+def raw_stream_source(base: str, table: str) -> str:
+    """A file-stream source naming exactly one raw feed below ``base``.
+
+    File streams take a folder or a glob; the braces make a glob that matches
+    the feed whether it is stored as one file or as a folder of files.
+    """
+    return posixpath.join(base.rstrip("/"), "{" + f"{table}.parquet" + "}")
+
+
 def read_raw(spark: SparkSession, base: str, table: str, balance: bool = True) -> DataFrame:
     """Read one raw feed with its declared schema.
 
