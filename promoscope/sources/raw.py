@@ -31,8 +31,9 @@ def read_raw(spark: SparkSession, base: str, table: str, balance: bool = True) -
     """Read one raw feed with its declared schema.
 
     With ``balance``, a feed stored in fewer splits than the session has cores
-    (one large row group, say) is hashed across the cores on its whole row, so
-    that parsing does not run as a single task. Feeds that already have
+    (one large row group, say) is spread round-robin over the cores, so that
+    parsing does not run as a single task. Round-robin keeps column pruning:
+    only the columns a query uses are read and moved. Feeds that already have
     enough splits, as any large feed on a cluster does, are read as they are.
     """
     if table not in RAW_TABLES:
@@ -41,7 +42,7 @@ def read_raw(spark: SparkSession, base: str, table: str, balance: bool = True) -
     if balance:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores, *df.columns)
+            df = df.repartition(cores)
     return df
 
 
