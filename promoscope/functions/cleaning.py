@@ -9,6 +9,13 @@ whole-stage code generation and never crosses into Python.
 * Money: surrounding spaces and tabs are ignored; a signed decimal number,
   optionally in scientific notation, rounded half-up to cents. Text that is
   not a number ('n/a', blank, '4,25') or that overflows decimal(10,2) is NULL.
+
+``try_cast`` already rejects inner junk ('1.5' or '1e2' as an integer, '4,25'
+as money), but it would also strip other whitespace and control characters
+around a value. So the first and last character are checked to be ones a
+number may start or end with, and only then is the value cast. This keeps
+the rules exact while avoiding a pattern match per value, and it spares the
+cast its exception path for most invalid text.
 * Text: only leading and trailing spaces are removed; tabs and inner spaces
   stay, and case is kept.
 """
@@ -21,9 +28,8 @@ from pyspark.sql import types as T
 
 from promoscope.schemas import MONEY
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _BLANKS = " \t"
+_DIGITS = tuple("0123456789")
 
 
 def _col(c: Column | str) -> Column:
@@ -40,14 +46,18 @@ def trim_text(c: Column | str) -> Column:
     return F.trim(_col(c))
 
 
+def _edges_are(s: Column, first: tuple[str, ...], last: tuple[str, ...]) -> Column:
+    return F.substring(s, 1, 1).isin(*first) & F.substring(s, -1, 1).isin(*last)
+
+
 def parse_int(c: Column | str, data_type: T.DataType) -> Column:
     """Strict integer parse into ``data_type``; invalid or overflowing text is NULL."""
     s = strip_blanks(c)
-    return F.when(s.rlike(INTEGER_TEXT), s.try_cast(data_type))
+    return F.when(_edges_are(s, _DIGITS + ("+", "-"), _DIGITS), s.try_cast(data_type))
 
 
 def parse_money(c: Column | str) -> Column:
     """Parse a money amount into decimal(10,2), half-up to cents; invalid text is NULL."""
     s = strip_blanks(c)
-    return F.when(s.rlike(DECIMAL_TEXT), s.try_cast(MONEY))
+    return F.when(_edges_are(s, _DIGITS + ("+", "-", "."), _DIGITS + (".",)), s.try_cast(MONEY))
 

@@ -279,13 +279,13 @@ _BODIES: dict[str, str] = {
     "category_lift_summary": """SELECT category, count(*) AS households,
                                 CAST(sum(baseline_spend) AS DECIMAL(38,2)) AS baseline_spend,
                                 CAST(sum(campaign_spend) AS DECIMAL(38,2)) AS campaign_spend,
-                                avg(CAST(lift_per_day AS DOUBLE)) AS avg_lift_per_day,
+                                CAST(sum(lift_per_day) AS DOUBLE) / count(lift_per_day) AS avg_lift_per_day,
                                 count(*) FILTER (WHERE lift_per_day > 0) AS positive,
                                 CASE WHEN upper(category) = 'COUPON/MISC ITEMS' THEN 1 ELSE 0 END
                                   AS is_catchall_category
                                 FROM campaign_lift GROUP BY category""",
     "lift_by_demographic": """SELECT h.age_group, count(*) AS pairs, count(DISTINCT l.household_key) AS households,
-                              avg(CAST(l.lift_per_day AS DOUBLE)) AS avg_lift_per_day
+                              CAST(sum(l.lift_per_day) AS DOUBLE) / count(l.lift_per_day) AS avg_lift_per_day
                               FROM campaign_lift l LEFT JOIN dim_household h ON h.household_key = l.household_key
                               GROUP BY h.age_group""",
     "campaign_redemption_summary": """

@@ -22,17 +22,23 @@ def lift_by_demographic(lift: DataFrame, households: DataFrame) -> DataFrame:
     return joined.groupBy("age_group").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.count_distinct("household_key").alias("households"),
-        F.avg(F.col("lift_per_day").cast("double")).alias("avg_lift_per_day"),
+        _exact_mean("lift_per_day").alias("avg_lift_per_day"),
     )
 
 
+def _exact_mean(column: str):
+    """Mean of a decimal column as a double: the decimal sum is exact, so the
+    result does not depend on the order in which partitions are added."""
+    return F.sum(column).cast("double") / F.count(column)
+
+
 def category_lift_summary(lift: DataFrame) -> DataFrame:
     """Per category: households with reliable lift, total spends, mean lift and positive pairs."""
     return lift.groupBy("category").agg(
         F.count(F.lit(1)).alias("households"),
         F.sum("baseline_spend").cast(SPEND).alias("baseline_spend"),
         F.sum("campaign_spend").cast(SPEND).alias("campaign_spend"),
-        F.avg(F.col("lift_per_day").cast("double")).alias("avg_lift_per_day"),
+        _exact_mean("lift_per_day").alias("avg_lift_per_day"),
         F.count_if(F.col("lift_per_day") > 0).alias("positive"),
     ).withColumn("is_catchall_category", catchall_flag(F.col("category")))
 

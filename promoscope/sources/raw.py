@@ -27,10 +27,15 @@ def raw_stream_source(base: str, table: str) -> str:
     return posixpath.join(base.rstrip("/"), "{" + f"{table}.parquet" + "}")
 
 
-def read_raw(spark: SparkSession, base: str, table: str, balance: bool = True) -> DataFrame:
+# Feeds whose volume grows with sales; the others are reference data.
+VOLUME_FEEDS = ("transaction_data", "causal_data")
+
+
+def read_raw(spark: SparkSession, base: str, table: str, balance: bool | None = None) -> DataFrame:
     """Read one raw feed with its declared schema.
 
-    With ``balance``, a feed stored in fewer splits than the session has cores
+    With ``balance`` (by default, for the volume feeds only), a feed stored
+    in fewer splits than the session has cores
     (one large row group, say) is spread round-robin over the cores, so that
     parsing does not run as a single task. Round-robin keeps column pruning:
     only the columns a query uses are read and moved. Feeds that already have
@@ -39,6 +44,8 @@ def read_raw(spark: SparkSession, base: str, table: str, balance: bool = True) -
     if table not in RAW_TABLES:
         raise ValueError(f"unknown raw table {table!r}")
     df = spark.read.schema(raw_schema(table)).parquet(raw_path(base, table))
+    if balance is None:
+        balance = table in VOLUME_FEEDS
     if balance:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
