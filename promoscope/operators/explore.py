@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promoscope.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from promoscope.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, lookup_join
 from promoscope.operators.exposure import flag_exposure
 from promoscope.schemas import TRANSACTION_COLUMNS
 
@@ -41,10 +41,8 @@ def product_enrichment(
     transactions: DataFrame, products: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
     """Lines with department, commodity and sub-commodity; unknown products keep NULLs."""
-    attrs = bounded_broadcast(
-        products.select("product_id", "department", "commodity_desc", "sub_commodity_desc"), max_broadcast_rows
-    )
-    return transactions.join(attrs, "product_id", "left").select(
+    attrs = products.select("product_id", "department", "commodity_desc", "sub_commodity_desc")
+    return lookup_join(transactions, attrs, ["product_id"], "left", max_broadcast_rows).select(
         *TRANSACTION_COLUMNS, "department", "commodity_desc", "sub_commodity_desc"
     )
 

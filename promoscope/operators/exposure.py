@@ -91,7 +91,9 @@ def flag_exposure(
     row matches at most one. A NULL day, a household never targeted or a
     window with a NULL end gives 0.
     """
-    intervals = merge_windows(windows)
+    # Stored once in the session's checkpoint folder: the size check and the
+    # join then read the same small table instead of merging windows twice.
+    intervals = merge_windows(windows).checkpoint(eager=True)
     if fits_broadcast(intervals, max_broadcast_rows):
         iv = F.broadcast(intervals.withColumnRenamed("household_key", "_iv_household"))
         joined = df.join(

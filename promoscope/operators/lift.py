@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promoscope.functions.constants import CATCHALL_CATEGORY, MIN_LIFT_DAYS
-from promoscope.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from promoscope.functions.joins import DEFAULT_BROADCAST_ROWS, lookup_join
 from promoscope.operators.exposure import flag_exposure
 from promoscope.schemas import RATE, SPEND
 
@@ -42,24 +42,27 @@ def _camp() -> Column:
     return F.col("in_campaign") == 1
 
 
-def category_lookup(products: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``(product_id, category)`` from cleaned products, broadcast when proven small."""
-    lookup = products.select("product_id", F.col("commodity_desc").alias("category"))
-    return bounded_broadcast(lookup, max_broadcast_rows)
+def category_lookup(products: DataFrame) -> DataFrame:
+    """``(product_id, category)`` from cleaned products."""
+    return products.select("product_id", F.col("commodity_desc").alias("category"))
 
 
-def daily_category_spend(
+def daily_spend(
     transactions: DataFrame, products: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
-    """Spend per ``(household_key, category, day)`` of lines with a known product.
-
-    The product join is inner: lines of unknown products drop, and a product
-    with two cleaned rows counts its lines once per row. A NULL day is kept
-    as its own group, so its spend still counts towards the baseline.
+    """Spend per ``(household_key, category, known, day)`` over every line.
+
+    Lines are left-joined to products: ``known`` is 1 for a line whose product
+    has a cleaned row (a product with two rows counts its lines once per
+    row) and NULL for an unknown product, whose category is NULL too. A NULL
+    day is kept as its own group, so its spend still counts towards the
+    baseline. One aggregate serves every lift definition and the household
+    shopping days, so the lines are scanned and shuffled once.
     """
     lines = transactions.select("household_key", "product_id", "day", "sales_value")
-    joined = lines.join(category_lookup(products, max_broadcast_rows), "product_id", "inner")
-    return joined.groupBy("household_key", "category", "day").agg(F.sum("sales_value").alias("spend"))
+    lookup = category_lookup(products).withColumn("known", F.lit(1))
+    joined = lookup_join(lines, lookup, ["product_id"], "left", max_broadcast_rows)
+    return joined.groupBy("household_key", "category", "known", "day").agg(F.sum("sales_value").alias("spend"))
 
 
 def flagged_daily_spend(
@@ -68,11 +71,16 @@ def flagged_daily_spend(
     windows: DataFrame,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Daily category spend with the household's exposure flag for that day."""
-    daily = daily_category_spend(transactions, products, max_broadcast_rows)
+    """Daily spend with the household's exposure flag for that day."""
+    daily = daily_spend(transactions, products, max_broadcast_rows)
     return flag_exposure(daily, windows, max_broadcast_rows=max_broadcast_rows)
 
 
+def _known(flagged: DataFrame) -> DataFrame:
+    """Daily spend of lines with a known product (the warehouse definition's inner join)."""
+    return flagged.filter(F.col("known") == 1)
+
+
 def period_spend(
     transactions: DataFrame,
     products: DataFrame,
@@ -81,7 +89,7 @@ def period_spend(
 ) -> DataFrame:
     """Spend and distinct shopping days per household, category and period."""
     flagged = flagged_daily_spend(transactions, products, windows, max_broadcast_rows)
-    return period_spend_from_daily(flagged)
+    return period_spend_from_daily(_known(flagged))
 
 
 def period_spend_from_daily(flagged: DataFrame) -> DataFrame:
@@ -115,7 +123,7 @@ def period_pivot(
 ) -> DataFrame:
     """Both periods of each household-category pair on one row."""
     flagged = flagged_daily_spend(transactions, products, windows, max_broadcast_rows)
-    return period_pivot_from_daily(flagged)
+    return period_pivot_from_daily(_known(flagged))
 
 
 def catchall_flag(category: Column, catchall: str = CATCHALL_CATEGORY) -> Column:
@@ -222,12 +230,15 @@ def lift_household_days(
         F.max(F.when(_base(), 1)).alias("_has_base"),
         F.max(F.when(_camp(), 1)).alias("_has_camp"),
     )
-    active = household_active_days(transactions, windows, max_broadcast_rows)
+    active = flagged.groupBy("household_key", "in_campaign").agg(F.count_distinct("day").alias("num_days"))
     per_household = active.groupBy("household_key").agg(
         F.max(F.when(_base(), F.col("num_days"))).alias("_base_days"),
         F.max(F.when(_camp(), F.col("num_days"))).alias("_camp_days"),
     )
-    joined = pairs.join(bounded_broadcast(per_household, max_broadcast_rows), "household_key", "left")
+    # Both sides are already reduced to at most one row per household and
+    # category, so a shuffle join on household is small and skew-free;
+    # adaptive execution turns it into a broadcast when it is small.
+    joined = pairs.join(per_household, "household_key", "left")
     base_days = F.when(F.col("_has_base") == 1, F.coalesce("_base_days", F.lit(0))).otherwise(0).cast("bigint")
     camp_days = F.when(F.col("_has_camp") == 1, F.coalesce("_camp_days", F.lit(0))).otherwise(0).cast("bigint")
     out = joined.withColumns({"baseline_days": base_days, "campaign_days": camp_days})

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from promoscope.functions.constants import MIN_LIFT_DAYS
 from promoscope.operators import explore, exposure, lift, quality, reports
 from promoscope.plans import checks, refresh
-from promoscope.plans.model import Gold, Silver
+from promoscope.plans.model import Gold, Silver, write_and_read
 from promoscope.sources import warehouse
 from promoscope.sources.raw import raw_stream_source, read_raw
 from promoscope.streaming import transactions as streams
@@ -348,19 +348,26 @@ def dq_distinct_events(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def _stored_silver(spark: SparkSession, raw_dir: str) -> tuple[Silver, str]:
+    folder = warehouse.new_warehouse_root(spark, "checked")
+    return _silver(spark, raw_dir).stored(spark, folder), folder
+
+
 def _stored_gold(spark: SparkSession, raw_dir: str) -> Gold:
-    """Gold over checkpointed silver tables, with the lift fact checkpointed too.
+    """Gold over stored silver tables, with the lift fact stored too.
 
     The suites run dozens of checks over the same tables; storing them once
-    keeps each check a scan of a typed table.
+    in the shared folder keeps each check a pruned scan of a typed table.
     """
-    gold = Gold(spark, _silver(spark, raw_dir).checkpointed())
-    gold.__dict__["fact_campaign_lift"] = gold.fact_campaign_lift.checkpoint(eager=True)
+    silver, folder = _stored_silver(spark, raw_dir)
+    gold = Gold(spark, silver)
+    gold.__dict__["fact_campaign_lift"] = write_and_read(
+        spark, gold.fact_campaign_lift, posixpath.join(folder, "fact_campaign_lift"))
     return gold
 
 
 def dq_silver_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return checks.silver_suite(_silver(spark, raw_dir).checkpointed())
+    return checks.silver_suite(_stored_silver(spark, raw_dir)[0])
 
 
 def dq_gold_suite(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ needs several gold objects shares their common subplans.
 
 from __future__ import annotations
 
+import posixpath
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,12 @@ from promoscope.operators import cleanse, exposure, lift, star
 from promoscope.sources.raw import read_all_raw
 
 
+def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the stored copy."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 class Silver:
     """Cleaned tables built from the eight raw feeds (``raw`` maps table name to DataFrame)."""
 
@@ -64,18 +71,19 @@ class Silver:
     def transaction_data(self) -> DataFrame:
         return cleanse.silver_transactions(self.raw["transaction_data"])
 
-    def checkpointed(self) -> "Silver":
-        """The same model with its two large tables written once to the checkpoint folder.
+    def stored(self, spark: SparkSession, folder: str) -> "Silver":
+        """The same model with its two large tables written once as Parquet below ``folder``.
 
         Use this before running many checks over the silver layer: every check
-        then scans stored, typed sales lines and promotions instead of
-        re-parsing the raw feeds, and a lost executor costs a re-read, not a
-        re-parse. Tables derived from them, such as the completed
-        demographics, are rebuilt from the stored copies.
+        then scans stored, typed and columnar sales lines and promotions,
+        reading only the columns it needs, instead of re-parsing the raw
+        feeds; the written tables also cut the lineage, so a lost executor
+        costs a re-read, not a re-parse. Tables derived from them, such as the
+        completed demographics, are rebuilt from the stored copies.
         """
         stored = Silver(self.raw)
-        stored.__dict__["transaction_data"] = self.transaction_data.checkpoint(eager=True)
-        stored.__dict__["causal_data"] = self.causal_data.checkpoint(eager=True)
+        for name in ("transaction_data", "causal_data"):
+            stored.__dict__[name] = write_and_read(spark, getattr(self, name), posixpath.join(folder, name))
         return stored
 
     def tables(self) -> dict[str, DataFrame]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from promoscope.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from promoscope.functions.joins import DEFAULT_BROADCAST_ROWS, lookup_join
 from promoscope.operators.cleanse import silver_transactions
 from promoscope.operators.exposure import flag_exposure
 from promoscope.schemas import SPEND, raw_schema
@@ -83,11 +83,9 @@ def start_exposure_spend(
     """
     lines = silver_transactions(raw_line_stream(spark, source, max_files_per_trigger))
     flagged = flag_exposure(lines, windows, max_broadcast_rows=max_broadcast_rows)
-    categories = bounded_broadcast(
-        products.select("product_id", F.col("commodity_desc").alias("category")), max_broadcast_rows
-    )
+    categories = products.select("product_id", F.col("commodity_desc").alias("category"))
     daily = (
-        flagged.join(categories, "product_id", "inner")
+        lookup_join(flagged, categories, ["product_id"], "inner", max_broadcast_rows)
         .groupBy("household_key", "category", "in_campaign", "day")
         .agg(F.sum("sales_value").alias("spend"))
     )

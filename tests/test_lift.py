@@ -122,3 +122,16 @@ def test_spend_sums_to_matched_sales(spark, small_dir):
     spend = lift.period_spend(s.transaction_data, s.product, windows).agg(F.sum("total_spend")).collect()[0][0]
     matched = s.transaction_data.join(s.product.select("product_id"), "product_id").agg(F.sum("sales_value")).collect()[0][0]
     assert spend == matched
+
+
+def test_salted_lookup_join_matches_plain_join(spark, odd_dir):
+    from promoscope.functions.joins import lookup_join
+    from promoscope.plans.model import Silver
+    from tests.compare import assert_same_rows
+
+    s = Silver.from_folder(spark, odd_dir)
+    attrs = s.product.select("product_id", "commodity_desc")
+    for how in ("inner", "left"):
+        salted = lookup_join(s.transaction_data, attrs, ["product_id"], how, max_rows=0, buckets=7)
+        plain = s.transaction_data.join(attrs, ["product_id"], how)
+        assert_same_rows(salted.collect(), plain.collect(), f"salted {how} join")
