@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promoscope.functions.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from promoscope.sources.warehouse import shared_folder
 
 
 def exposure_windows(targeting: DataFrame, campaigns: DataFrame, how: str = "inner") -> DataFrame:
@@ -93,6 +94,7 @@ def flag_exposure(
     """
     # Stored once in the session's checkpoint folder: the size check and the
     # join then read the same small table instead of merging windows twice.
+    shared_folder(windows.sparkSession)
     intervals = merge_windows(windows).checkpoint(eager=True)
     if fits_broadcast(intervals, max_broadcast_rows):
         iv = F.broadcast(intervals.withColumnRenamed("household_key", "_iv_household"))

@@ -224,12 +224,16 @@ def lift_household_days(
     """
     flagged = flagged_daily_spend(transactions, products, windows, max_broadcast_rows)
     zero = F.lit(0).cast(SPEND)
-    pairs = flagged.filter(F.col("category").isNotNull()).groupBy("household_key", "category").agg(
+    # Groups without a category are dropped by a condition on an aggregate
+    # (count of the category), which the optimizer keeps above the
+    # aggregation; both branches then share one scan and one exchange.
+    pairs = flagged.groupBy("household_key", "category").agg(
         F.coalesce(F.sum(F.when(_base(), F.col("spend"))).cast(SPEND), zero).alias("baseline_spend"),
         F.coalesce(F.sum(F.when(_camp(), F.col("spend"))).cast(SPEND), zero).alias("campaign_spend"),
         F.max(F.when(_base(), 1)).alias("_has_base"),
         F.max(F.when(_camp(), 1)).alias("_has_camp"),
-    )
+        F.count("category").alias("_named"),
+    ).filter(F.col("_named") > 0)
     active = flagged.groupBy("household_key", "in_campaign").agg(F.count_distinct("day").alias("num_days"))
     per_household = active.groupBy("household_key").agg(
         F.max(F.when(_base(), F.col("num_days"))).alias("_base_days"),

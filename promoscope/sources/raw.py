@@ -47,8 +47,13 @@ def read_raw(spark: SparkSession, base: str, table: str, balance: bool | None =
     if balance is None:
         balance = table in VOLUME_FEEDS
     if balance:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without a local context (remote clients) read as is.
+            return df
+        if splits < cores:
             df = df.repartition(cores)
     return df
 

@@ -24,10 +24,19 @@ def shared_folder(spark: SparkSession) -> str:
     When the session names none (a local run), a scratch folder is created and
     set as the checkpoint folder, so checkpoints and tables land together.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if context is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None:
+            raise RuntimeError("set spark.checkpoint.dir to a folder the cluster shares")
+        return folder
+    folder = context.getCheckpointDir()
     if folder is None:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="promoscope-"))
-        folder = spark.sparkContext.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="promoscope-"))
+        folder = context.getCheckpointDir()
     return folder
 
 
