@@ -27,19 +27,25 @@ def raw_stream_source(base: str, table: str) -> str:
     return posixpath.join(base.rstrip("/"), "{" + f"{table}.parquet" + "}")
 
 
-# Feeds whose volume grows with sales; the others are reference data.
-VOLUME_FEEDS = ("transaction_data", "causal_data")
+# Feeds whose volume grows with sales (the others are reference data), with
+# the key columns used to spread them: keys every cleaning step requires, so
+# they are read anyway and hashing on them costs no extra column.
+VOLUME_FEEDS: dict[str, tuple[str, ...]] = {
+    "transaction_data": ("basket_id",),
+    "causal_data": ("product_id", "store_id"),
+}
 
 
 def read_raw(spark: SparkSession, base: str, table: str, balance: bool | None = None) -> DataFrame:
     """Read one raw feed with its declared schema.
 
     With ``balance`` (by default, for the volume feeds only), a feed stored
-    in fewer splits than the session has cores
-    (one large row group, say) is spread round-robin over the cores, so that
-    parsing does not run as a single task. Round-robin keeps column pruning:
-    only the columns a query uses are read and moved. Feeds that already have
-    enough splits, as any large feed on a cluster does, are read as they are.
+    in fewer splits than the session has cores (one large row group, say) is
+    hashed over the cores on its required key columns, so that parsing does
+    not run as a single task. Hashing is deterministic, so a retried task
+    sends the same rows to the same place, and it keeps column pruning. Feeds
+    that already have enough splits, as any large feed on a cluster does, are
+    read as they are.
     """
     if table not in RAW_TABLES:
         raise ValueError(f"unknown raw table {table!r}")
@@ -54,7 +60,8 @@ def read_raw(spark: SparkSession, base: str, table: str, balance: bool | None =
             # Sessions without a local context (remote clients) read as is.
             return df
         if splits < cores:
-            df = df.repartition(cores)
+            keys = VOLUME_FEEDS.get(table)
+            df = df.repartition(cores, *keys) if keys else df.repartition(cores)
     return df
 
 
