@@ -436,6 +436,10 @@ _BODIES.update({
         "SELECT " + ", ".join(f"nullif({c}, '') AS {c}" for c in _RAW_LINE_COLUMNS)
         + " FROM transaction_data WHERE NOT ("
         + " OR ".join(f"coalesce({c}, '') LIKE '%,%'" for c in _RAW_LINE_COLUMNS) + ")"),
+    "weekly_exposure_spend": """SELECT week_no, in_campaign, count(*) AS lines,
+                                count(DISTINCT household_key) AS households,
+                                CAST(sum(sales_value) AS DECIMAL(38,2)) AS sales
+                                FROM flagged WHERE week_no IS NOT NULL GROUP BY week_no, in_campaign""",
     "bronze_load": _BRONZE_COUNTS,
     "silver_load": _SILVER_COUNTS,
     "warehouse_refresh": (

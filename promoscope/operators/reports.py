@@ -181,3 +181,17 @@ def approx_lift_quantiles(lift: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx(value, 0.5, accuracy).alias("p50"),
         F.percentile_approx(value, 0.9, accuracy).alias("p90"),
     )
+
+
+def weekly_exposure_spend(flagged: DataFrame) -> DataFrame:
+    """Per dataset week and period: lines, buying households and sales.
+
+    ``flagged`` is the exposure-flagged sales lines; lines without a week are
+    left out. Shows how much of each week's sales happened inside campaign
+    windows, the time series behind the lift figures.
+    """
+    return flagged.filter(F.col("week_no").isNotNull()).groupBy("week_no", "in_campaign").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("household_key").alias("households"),
+        F.sum("sales_value").cast(SPEND).alias("sales"),
+    )

@@ -475,3 +475,7 @@ def streaming_exposure_spend(spark: SparkSession, raw_dir: str) -> DataFrame:
     for _ in range(2):
         streams.start_exposure_spend(spark, source, s.product, windows, sink, checkpoint).awaitTermination()
     return streams.read_exposure_spend(spark, sink)
+
+
+def weekly_exposure_spend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.weekly_exposure_spend(exposure_flag(spark, raw_dir))
