@@ -116,3 +116,13 @@ def test_cleaning_is_idempotent_on_its_output(spark, small_dir):
     as_text = once.select(*[once[c].cast("string").alias(c) for c in once.columns])
     twice = cleanse.silver_campaign_desc(as_text)
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_promotion_collapse_by_dictionary_matches_text_aggregation(spark, odd_dir):
+    from promoscope.sources.raw import read_raw
+    from tests.compare import assert_same_rows
+
+    raw = read_raw(spark, odd_dir, "causal_data")
+    by_rank = cleanse.silver_causal_data(raw).collect()
+    by_text = cleanse.silver_causal_data(raw, max_codes=0).collect()
+    assert_same_rows(by_rank, by_text, "promotion collapse")
