@@ -84,6 +84,39 @@ def dq_unique_key(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
     return _row(agg, table, "unique_key", ", ".join(keys), F.col("_n"), _zero(), F.col("_n") == 0)
 
 
+def dq_key_and_not_null(df: DataFrame, table: str, required: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """The not-null check of ``required`` and the key check of ``keys`` from one aggregation.
+
+    Needs ``required`` to be part of ``keys``: rows are grouped by key once,
+    and since every required column is a key column, a group's NULLs are the
+    same on all its rows, so the NULL rows are the summed sizes of groups with
+    a NULL required column.
+    """
+    if not set(required) <= set(keys):
+        raise ValueError("required columns must be key columns")
+    any_null = F.lit(False)
+    for c in required:
+        any_null = any_null | F.col(c).isNull()
+    grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"), any_null.alias("_null"))
+    agg = grouped.agg(
+        F.count_if(F.col("_c") > 1).alias("_dups"),
+        F.coalesce(F.sum(F.when(F.col("_null"), F.col("_c"))), F.lit(0)).cast("bigint").alias("_nulls"),
+    )
+    entries = F.array(
+        F.struct(
+            F.lit(table).alias("table_name"), F.lit("not_null").alias("check_name"),
+            F.lit(", ".join(required)).alias("columns"), F.col("_nulls").alias("observed"),
+            _zero().alias("expected"), _status(F.col("_nulls") == 0).alias("status"),
+        ),
+        F.struct(
+            F.lit(table).alias("table_name"), F.lit("unique_key").alias("check_name"),
+            F.lit(", ".join(keys)).alias("columns"), F.col("_dups").alias("observed"),
+            _zero().alias("expected"), _status(F.col("_dups") == 0).alias("status"),
+        ),
+    )
+    return agg.select(F.inline(entries))
+
+
 def dq_join_safety(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
     """Advisory form of the key check: NOTE instead of FAIL, for keys that joins rely on."""
     agg = _duplicate_keys(df, keys)

@@ -63,8 +63,11 @@ def silver_suite(silver: Silver | dict[str, DataFrame], expected_unknown_mailers
     checks: list[DataFrame] = []
     for name, rules in SILVER_RULES.items():
         df = tables[name]
-        checks.append(Q.dq_any_null(df, name, rules.required))
-        checks.append(Q.dq_unique_key(df, name, rules.key))
+        if set(rules.required) <= set(rules.key):
+            checks.append(Q.dq_key_and_not_null(df, name, rules.required, rules.key))
+        else:
+            checks.append(Q.dq_any_null(df, name, rules.required))
+            checks.append(Q.dq_unique_key(df, name, rules.key))
         for column, parent in rules.foreign_keys:
             checks.append(Q.dq_foreign_key(df, name, [column], tables[parent]))
     causal = tables["causal_data"]

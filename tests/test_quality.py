@@ -95,3 +95,16 @@ def test_suites_and_summary(spark, small_dir):
     summary = {r.layer: r for r in Q.dq_summary(report.unionByName(gold_report)).collect()}
     assert summary["all"].checks == 28 + gold_report.count()
     assert summary["all"].all_passed == (summary["all"].failed == 0)
+
+
+def test_fused_key_and_not_null_matches_separate_checks(spark, odd_dir):
+    from promoscope.plans.model import Silver
+
+    lines = Silver.from_folder(spark, odd_dir).transaction_data
+    keys = ["household_key", "basket_id", "product_id", "day"]
+    fused = {r.check_name: (r.observed, r.status) for r in Q.dq_key_and_not_null(lines, "t", keys, keys).collect()}
+    separate_null = Q.dq_any_null(lines, "t", keys).collect()[0]
+    separate_key = Q.dq_unique_key(lines, "t", keys).collect()[0]
+    assert fused["not_null"] == (separate_null.observed, separate_null.status)
+    assert fused["unique_key"] == (separate_key.observed, separate_key.status)
+    assert fused["not_null"][0] > 0
