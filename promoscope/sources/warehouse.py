@@ -7,8 +7,8 @@ table, so reruns never accumulate rows.
 
 from __future__ import annotations
 
+import atexit
 import posixpath
-import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -17,27 +17,18 @@ from pyspark.sql import functions as F
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Folders that stage() made in this process.
+_STAGED: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder the cluster shares for reliable storage: the session's checkpoint folder.
+    """The folder all machines of the cluster share for stored tables and checkpoints.
 
-    When the session names none (a local run), a scratch folder is created and
-    set as the checkpoint folder, so checkpoints and tables land together.
+    This is the session's checkpoint folder; without one, the warehouse folder,
+    which every executor of a cluster can reach as well.
     """
-    try:
-        context = spark.sparkContext
-    except Exception:
-        context = None
-    if context is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            raise RuntimeError("set spark.checkpoint.dir to a folder the cluster shares")
-        return folder
-    folder = context.getCheckpointDir()
-    if folder is None:
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="promoscope-"))
-        folder = context.getCheckpointDir()
-    return folder
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return folder or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def new_warehouse_root(spark: SparkSession, name: str = "warehouse") -> str:
@@ -45,6 +36,39 @@ def new_warehouse_root(spark: SparkSession, name: str = "warehouse") -> str:
     return posixpath.join(shared_folder(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder in the shared folder and read it back.
+
+    Later steps then start from files that outlive any executor instead of
+    repeating the work behind ``df``. The folder goes with :func:`drop_staged`,
+    at the latest when the program ends.
+    """
+    spark = df.sparkSession
+    path = new_warehouse_root(spark, name)
+    _STAGED.append(path)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def drop_staged(spark: SparkSession) -> None:
+    """Remove the folders that :func:`stage` made in this process.
+
+    Call it once the results that read them are written.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    while _STAGED:
+        path = jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
+        path.getFileSystem(conf).delete(path, True)
+
+
+@atexit.register
+def _drop_at_exit() -> None:
+    spark = SparkSession.getActiveSession() if _STAGED else None
+    if spark is not None:
+        drop_staged(spark)
+
+
 def table_path(root: str, layer: str, table: str) -> str:
     return posixpath.join(root.rstrip("/"), layer, table)
 
