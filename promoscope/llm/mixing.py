@@ -66,7 +66,7 @@ def sainte_lague(votes: np.ndarray, seats: int, most: np.ndarray) -> np.ndarray:
 
 
 def mix(documents: DataFrame, weights: Mapping[str | None, float] | None = None, source_col: str = "source",
-        text_col: str = "text", id_col: str = "doc_id", block_words: int = 32, shard_words: int = 4_000_000,
+        text_col: str = "text", id_col: str = "doc_id", block_words: int = 32, shard_words: int = 250_000,
         most_repeats: float = 3.0, seed: int = 1) -> DataFrame:
     """Documents with what the mix takes of each.
 
