@@ -1,51 +1,23 @@
-"""Join helpers that keep broadcasts behind a measured size bound."""
+"""A join for lookup tables whose keys may be very unevenly used."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a data-dependent side may have to be broadcast. Sides
-# here are narrow (a few integer columns), so this stays well under the
-# executors' broadcast memory; larger sides fall back to a shuffle join that
-# adaptive execution can split when keys are skewed.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Runs one bounded job: the scan stops after ``max_rows + 1`` rows, so the
-    check costs little even when the side turns out to be large.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it is proven small, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
 
 def salted_join(large: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
-                buckets: int = 32) -> DataFrame:
+                buckets: int = 16) -> DataFrame:
     """Equi-join that spreads every key of ``large`` over ``buckets`` tasks.
 
     Each row of ``large`` gets a salt from a hash of its own values, so the
     salt is the same when a task is retried; each row of ``small`` is
     repeated once per salt. A key holding a third of ``large`` is then split
-    ``buckets`` ways instead of landing in one task. ``how`` may be "inner"
-    or "left" (``large`` on the left).
+    ``buckets`` ways instead of landing in one task. Spark broadcasts
+    ``small`` by itself where its size allows. ``how`` may be "inner" or
+    "left" (``large`` on the left).
     """
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.lit(buckets)).cast("int")
     salted_large = large.withColumn("_salt", salt)
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return salted_large.join(salted_small, keys + ["_salt"], how).drop("_salt")
-
-
-def lookup_join(large: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner",
-                max_rows: int = DEFAULT_BROADCAST_ROWS, buckets: int = 32) -> DataFrame:
-    """Join a lookup table to a large table: broadcast when the lookup is proven
-    small, otherwise a salted shuffle join that survives hot keys."""
-    if fits_broadcast(lookup, max_rows):
-        return large.join(F.broadcast(lookup), keys, how)
-    return salted_join(large, lookup, keys, how, buckets)

@@ -8,7 +8,7 @@ because repeated lines are real purchases as far as the feed can tell.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,9 +19,7 @@ from promoscope.functions.constants import (
     PLACEHOLDER_MARITAL_STATUS,
     UNKNOWN_COMMODITY,
 )
-from promoscope.functions.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from promoscope.schemas import DEMOGRAPHIC_ATTRIBUTES, MONEY, TRANSACTION_TYPES
-from promoscope.sources.warehouse import shared_folder
 
 SMALLINT = T.ShortType()
 INT = T.IntegerType()
@@ -133,22 +131,15 @@ def silver_transactions(raw: DataFrame) -> DataFrame:
     return _require(out, ["household_key", "basket_id", "product_id", "store_id"])
 
 
-def silver_causal_data(raw: DataFrame, max_codes: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def silver_causal_data(raw: DataFrame) -> DataFrame:
     """Store promotions collapsed to one row per product, store and week.
 
     A code is real unless it is NULL or '0' (an empty code is real). Each of
     display and mailer keeps its greatest real code by character order, else
     '0'; a key without a real code gets the matching unknown flag.
     ``is_ambiguous_promotion`` is 1 when either column has more than one
-    distinct real code, computed as min != max so the aggregation needs no
-    distinct-count expansion.
-
-    Spark aggregates text with a sort, which is costly on the largest feed.
-    So the distinct codes are first ranked in a small dictionary (stored once
-    in the checkpoint folder and broadcast after a size check); promotions
-    are aggregated on integer ranks with hash aggregation, and the winning
-    ranks are mapped back to their codes. A dictionary too large to broadcast
-    falls back to aggregating the text directly.
+    distinct real code, computed as min != max so that one aggregation over
+    one read of the feed is enough.
     """
     keyed = raw.select(
         parse_int("product_id", INT).alias("product_id"),
@@ -157,56 +148,13 @@ def silver_causal_data(raw: DataFrame, max_codes: int = DEFAULT_BROADCAST_ROWS)
         _real_code("display").alias("display_real"),
         _real_code("mailer").alias("mailer_real"),
     )
-    keyed = _require(keyed, ["product_id", "store_id", "week_no"])
-    codes = (
-        raw.select(_real_code("display").alias("code"))
-        .union(raw.select(_real_code("mailer").alias("code")))
-        .filter(F.col("code").isNotNull())
-        .distinct()
-    )
-    if not fits_broadcast(codes, max_codes):
-        return _collapse_codes_as_text(keyed)
-    shared_folder(raw.sparkSession)
-    ranked = codes.withColumn("rank", F.dense_rank().over(Window.orderBy("code"))).checkpoint(eager=True)
-
-    def lookup(code_col: str, rank_col: str) -> DataFrame:
-        return F.broadcast(ranked.select(F.col("code").alias(code_col), F.col("rank").alias(rank_col)))
-
-    ranks = (
-        keyed.join(lookup("display_real", "d_rank"), "display_real", "left")
-        .join(lookup("mailer_real", "m_rank"), "mailer_real", "left")
-    )
-    agg = ranks.groupBy("product_id", "store_id", "week_no").agg(
-        F.max("d_rank").alias("d_max"),
-        F.min("d_rank").alias("d_min"),
-        F.max("m_rank").alias("m_max"),
-        F.min("m_rank").alias("m_min"),
-    )
-    named = (
-        agg.join(lookup("display_max", "d_max"), "d_max", "left")
-        .join(lookup("mailer_max", "m_max"), "m_max", "left")
-    )
-    return _promotion_row(named, (F.col("d_min") != F.col("d_max")) | (F.col("m_min") != F.col("m_max")))
-
-
-def _real_code(column: str):
-    """Trimmed promotion code, NULL when there is none ('0' or NULL)."""
-    return F.nullif(trim_text(column), F.lit(NO_PROMOTION_CODE))
-
-
-def _collapse_codes_as_text(keyed: DataFrame) -> DataFrame:
-    agg = keyed.groupBy("product_id", "store_id", "week_no").agg(
+    agg = _require(keyed, ["product_id", "store_id", "week_no"]).groupBy("product_id", "store_id", "week_no").agg(
         F.max("display_real").alias("display_max"),
         F.min("display_real").alias("display_min"),
         F.max("mailer_real").alias("mailer_max"),
         F.min("mailer_real").alias("mailer_min"),
     )
     ambiguous = (F.col("display_min") != F.col("display_max")) | (F.col("mailer_min") != F.col("mailer_max"))
-    return _promotion_row(agg, ambiguous)
-
-
-def _promotion_row(agg: DataFrame, ambiguous) -> DataFrame:
-    """Final promotion columns from each key's greatest real codes and its ambiguity test."""
     return agg.select(
         "product_id",
         "store_id",
@@ -219,6 +167,11 @@ def _promotion_row(agg: DataFrame, ambiguous) -> DataFrame:
     )
 
 
+def _real_code(column: str):
+    """Trimmed promotion code, NULL when there is none ('0' or NULL)."""
+    return F.nullif(trim_text(column), F.lit(NO_PROMOTION_CODE))
+
+
 def silver_unknown_households(demographics: DataFrame, transactions: DataFrame) -> DataFrame:
     """Demographics completed with one placeholder per buying household without a row.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promoscope.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, lookup_join
+from promoscope.functions.joins import salted_join
 from promoscope.operators.exposure import flag_exposure
 from promoscope.schemas import TRANSACTION_COLUMNS
 
@@ -37,12 +37,10 @@ def table_profile(df: DataFrame) -> DataFrame:
     return agg.select(F.inline(entries))
 
 
-def product_enrichment(
-    transactions: DataFrame, products: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def product_enrichment(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Lines with department, commodity and sub-commodity; unknown products keep NULLs."""
     attrs = products.select("product_id", "department", "commodity_desc", "sub_commodity_desc")
-    return lookup_join(transactions, attrs, ["product_id"], "left", max_broadcast_rows).select(
+    return salted_join(transactions, attrs, ["product_id"], "left").select(
         *TRANSACTION_COLUMNS, "department", "commodity_desc", "sub_commodity_desc"
     )
 
@@ -57,13 +55,12 @@ def household_drilldown(
     products: DataFrame,
     windows: DataFrame,
     household: int = 1,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Every line of one household with its commodity and exposure flag."""
     lines = transactions.filter(F.col("household_key") == household)
     own_windows = windows.filter(F.col("household_key") == household)
-    flagged = flag_exposure(lines, own_windows, max_broadcast_rows=max_broadcast_rows)
-    attrs = bounded_broadcast(products.select("product_id", "commodity_desc"), max_broadcast_rows)
+    flagged = flag_exposure(lines, own_windows)
+    attrs = products.select("product_id", "commodity_desc")
     return flagged.join(attrs, "product_id", "left").select(
         "household_key", "basket_id", "day", "product_id", "sales_value", "commodity_desc", "in_campaign"
     )
@@ -77,13 +74,12 @@ def row_sample(
     transactions: DataFrame,
     targeting: DataFrame,
     n: int = 1000,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """First ``n`` lines of targeted households in total line order.
 
     A semi join keeps each line once however many campaigns target it.
     """
-    targeted = bounded_broadcast(targeting.select("household_key").distinct(), max_broadcast_rows)
+    targeted = targeting.select("household_key").distinct()
     lines = transactions.join(targeted, "household_key", "left_semi")
     return lines.orderBy(*_line_order()).limit(n)
 

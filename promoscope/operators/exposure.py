@@ -20,8 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from promoscope.functions.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
-from promoscope.sources.warehouse import shared_folder
 
 
 def exposure_windows(targeting: DataFrame, campaigns: DataFrame, how: str = "inner") -> DataFrame:
@@ -79,37 +77,17 @@ def exposed_days(intervals: DataFrame) -> DataFrame:
     ).withColumn("day", F.col("day").cast("smallint"))
 
 
-def flag_exposure(
-    df: DataFrame,
-    windows: DataFrame,
-    *,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    column: str = "in_campaign",
-) -> DataFrame:
+def flag_exposure(df: DataFrame, windows: DataFrame, *, column: str = "in_campaign") -> DataFrame:
     """Add ``in_campaign`` (1 or 0) to rows with ``household_key`` and ``day``.
 
-    The row count of ``df`` is preserved exactly: intervals are disjoint, so a
-    row matches at most one. A NULL day, a household never targeted or a
-    window with a NULL end gives 0.
+    The row count of ``df`` is preserved exactly: exposed days are distinct,
+    so a row matches at most one. A NULL day, a household never targeted or a
+    window with a NULL end gives 0. Joining on household and day also spreads
+    a household that holds very many rows over its days.
     """
-    # Stored once in the session's checkpoint folder: the size check and the
-    # join then read the same small table instead of merging windows twice.
-    shared_folder(windows.sparkSession)
-    intervals = merge_windows(windows).checkpoint(eager=True)
-    if fits_broadcast(intervals, max_broadcast_rows):
-        iv = F.broadcast(intervals.withColumnRenamed("household_key", "_iv_household"))
-        joined = df.join(
-            iv,
-            (df["household_key"] == iv["_iv_household"])
-            & (df["day"] >= iv["exposed_from"])
-            & (df["day"] <= iv["exposed_to"]),
-            "left",
-        )
-        flag = F.when(F.col("_iv_household").isNotNull(), 1).otherwise(0)
-        return joined.withColumn(column, flag).drop("_iv_household", "exposed_from", "exposed_to")
-    days = exposed_days(intervals).withColumn("_exposed", F.lit(1))
+    days = exposed_days(merge_windows(windows)).withColumn("_exposed", F.lit(1))
     joined = df.join(days, ["household_key", "day"], "left")
-    # The join's USING form coalesces key columns; restore the original order.
+    # The join's USING form puts key columns first; restore the original order.
     return joined.select(
         *[F.col(c) for c in df.columns], F.coalesce(F.col("_exposed"), F.lit(0)).alias(column)
     )

@@ -24,11 +24,13 @@ expansion.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promoscope.functions.constants import CATCHALL_CATEGORY, MIN_LIFT_DAYS
-from promoscope.functions.joins import DEFAULT_BROADCAST_ROWS, lookup_join
+from promoscope.functions.joins import salted_join
 from promoscope.operators.exposure import flag_exposure
 from promoscope.schemas import RATE, SPEND
 
@@ -47,9 +49,7 @@ def category_lookup(products: DataFrame) -> DataFrame:
     return products.select("product_id", F.col("commodity_desc").alias("category"))
 
 
-def daily_spend(
-    transactions: DataFrame, products: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def daily_spend(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Spend per ``(household_key, category, known, day)`` over every line.
 
     Lines are left-joined to products: ``known`` is 1 for a line whose product
@@ -61,7 +61,7 @@ def daily_spend(
     """
     lines = transactions.select("household_key", "product_id", "day", "sales_value")
     lookup = category_lookup(products).withColumn("known", F.lit(1))
-    joined = lookup_join(lines, lookup, ["product_id"], "left", max_broadcast_rows)
+    joined = salted_join(lines, lookup, ["product_id"], "left")
     return joined.groupBy("household_key", "category", "known", "day").agg(F.sum("sales_value").alias("spend"))
 
 
@@ -69,11 +69,10 @@ def flagged_daily_spend(
     transactions: DataFrame,
     products: DataFrame,
     windows: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Daily spend with the household's exposure flag for that day."""
-    daily = daily_spend(transactions, products, max_broadcast_rows)
-    return flag_exposure(daily, windows, max_broadcast_rows=max_broadcast_rows)
+    daily = daily_spend(transactions, products)
+    return flag_exposure(daily, windows)
 
 
 def _known(flagged: DataFrame) -> DataFrame:
@@ -85,10 +84,9 @@ def period_spend(
     transactions: DataFrame,
     products: DataFrame,
     windows: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Spend and distinct shopping days per household, category and period."""
-    flagged = flagged_daily_spend(transactions, products, windows, max_broadcast_rows)
+    flagged = flagged_daily_spend(transactions, products, windows)
     return period_spend_from_daily(_known(flagged))
 
 
@@ -119,10 +117,9 @@ def period_pivot(
     transactions: DataFrame,
     products: DataFrame,
     windows: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Both periods of each household-category pair on one row."""
-    flagged = flagged_daily_spend(transactions, products, windows, max_broadcast_rows)
+    flagged = flagged_daily_spend(transactions, products, windows)
     return period_pivot_from_daily(_known(flagged))
 
 
@@ -132,10 +129,13 @@ def catchall_flag(category: Column, catchall: str = CATCHALL_CATEGORY) -> Column
 
 
 def campaign_lift_from_pivot(
-    pivot: DataFrame, min_days: int = MIN_LIFT_DAYS, catchall: str = CATCHALL_CATEGORY
+    pivot: DataFrame, min_days: int = MIN_LIFT_DAYS, catchall: str = CATCHALL_CATEGORY,
+    split_by: Sequence[str] = (),
 ) -> DataFrame:
     """Per-day rates and lift of pairs with at least ``min_days`` days in both periods.
 
+    Columns named in ``split_by`` stay in the result after the category.
+
     Each rate is spend / days as decimal(38,6), rounded half-up; the lift is
     the difference of the two rounded rates.
     """
@@ -146,6 +146,7 @@ def campaign_lift_from_pivot(
     return rated.select(
         "household_key",
         "category",
+        *split_by,
         "baseline_spend",
         "baseline_days",
         "campaign_spend",
@@ -164,7 +165,6 @@ def fact_campaign_lift(
     *,
     min_days: int = MIN_LIFT_DAYS,
     catchall: str = CATCHALL_CATEGORY,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Spend per shopping day while targeted versus outside, per household and category.
 
@@ -172,10 +172,36 @@ def fact_campaign_lift(
     household campaign windows. One row per pair with at least ``min_days``
     days in both periods; the catch-all category is flagged, not removed.
     """
-    pivot = period_pivot(transactions, products, windows, max_broadcast_rows)
+    pivot = period_pivot(transactions, products, windows)
     return campaign_lift_from_pivot(pivot, min_days, catchall)
 
 
+def lift_by_campaign_type(
+    transactions: DataFrame, products: DataFrame, targeting: DataFrame, campaigns: DataFrame,
+    *, min_days: int = MIN_LIFT_DAYS,
+) -> DataFrame:
+    """Campaign lift split by the type of campaign a household was under on each day.
+
+    A day counts once for each type with a window on it; the baseline is the
+    days outside all windows and so is the same for every type.
+    """
+    types = campaigns.select("campaign", "start_day", "end_day", F.col("description").alias("campaign_type"))
+    windows = targeting.select("household_key", "campaign").join(types, "campaign")
+    typed_days = windows.filter("start_day <= end_day").select(
+        "household_key", "campaign_type", F.explode(F.sequence("start_day", "end_day")).alias("day")).distinct()
+    flagged = _known(flagged_daily_spend(transactions, products, windows))
+    baseline = flagged.filter(_base()).groupBy("household_key", "category").agg(
+        F.sum("spend").cast(SPEND).alias("baseline_spend"), F.count("day").alias("baseline_days"))
+    campaign = flagged.filter(_camp()).join(typed_days, ["household_key", "day"]).groupBy(
+        "household_key", "category", "campaign_type").agg(
+        F.sum("spend").cast(SPEND).alias("campaign_spend"), F.count("day").alias("campaign_days"))
+    same = (F.col("b.household_key") == F.col("c.household_key")) & F.col("b.category").eqNullSafe(F.col("c.category"))
+    pivot = campaign.alias("c").join(baseline.alias("b"), same).select("c.*", "baseline_spend", "baseline_days")
+    return campaign_lift_from_pivot(pivot, min_days, split_by=["campaign_type"]).select(
+        "household_key", "category", "campaign_type", "baseline_spend", "baseline_days", "campaign_spend", "campaign_days",
+        "baseline_spend_per_day", "campaign_spend_per_day", "lift_per_day", "is_catchall_category")
+
+
 # Exploratory lift definitions.
 
 
@@ -183,13 +209,12 @@ def lift_raw(
     transactions: DataFrame,
     products: DataFrame,
     windows: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Campaign minus baseline spend per pair, a missing period counting as 0.00.
 
     Lines without a category (unknown products or a NULL commodity) are dropped.
     """
-    flagged = flagged_daily_spend(transactions, products, windows, max_broadcast_rows)
+    flagged = flagged_daily_spend(transactions, products, windows)
     zero = F.lit(0).cast(SPEND)
     agg = flagged.filter(F.col("category").isNotNull()).groupBy("household_key", "category").agg(
         F.coalesce(F.sum(F.when(_base(), F.col("spend"))).cast(SPEND), zero).alias("baseline_spend"),
@@ -198,16 +223,14 @@ def lift_raw(
     return agg.withColumn("lift", (F.col("campaign_spend") - F.col("baseline_spend")).cast(SPEND))
 
 
-def household_active_days(
-    transactions: DataFrame, windows: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def household_active_days(transactions: DataFrame, windows: DataFrame) -> DataFrame:
     """Distinct shopping days per household inside and outside its windows, over all products.
 
     Lines are reduced to distinct household-days before flagging, so the
     result costs one small aggregation whatever the line volume.
     """
     days = transactions.select("household_key", "day").distinct()
-    flagged = flag_exposure(days, windows, max_broadcast_rows=max_broadcast_rows)
+    flagged = flag_exposure(days, windows)
     return flagged.groupBy("household_key", "in_campaign").agg(F.count("day").alias("num_days"))
 
 
@@ -215,14 +238,13 @@ def lift_household_days(
     transactions: DataFrame,
     products: DataFrame,
     windows: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Category spend per household shopping day in each period, and their difference.
 
     A period in which the pair has no line has spend 0.00 and 0 days; a rate
     with 0 days is 0. Rates are doubles.
     """
-    flagged = flagged_daily_spend(transactions, products, windows, max_broadcast_rows)
+    flagged = flagged_daily_spend(transactions, products, windows)
     zero = F.lit(0).cast(SPEND)
     # Groups without a category are dropped by a condition on an aggregate
     # (count of the category), which the optimizer keeps above the

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promoscope.functions.constants import NO_PROMOTION_CODE
-from promoscope.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from promoscope.functions.joins import salted_join
+from promoscope.operators.exposure import flag_exposure
 from promoscope.operators.lift import catchall_flag
 from promoscope.schemas import SPEND
 
@@ -80,7 +81,7 @@ def promoted_line_sales(transactions: DataFrame, promotions: DataFrame) -> DataF
     """
     per_key = (
         transactions.filter(F.col("week_no").isNotNull())
-        .groupBy("week_no", "product_id", "store_id")
+        .groupBy("product_id", "store_id", "week_no")
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales_value").alias("sales"))
     )
     promoted = (
@@ -88,7 +89,7 @@ def promoted_line_sales(transactions: DataFrame, promotions: DataFrame) -> DataF
         .select("product_id", "store_id", "week_no")
         .withColumn("_promoted", F.lit(1))
     )
-    joined = per_key.join(promoted, ["week_no", "product_id", "store_id"], "left")
+    joined = per_key.join(promoted, ["product_id", "store_id", "week_no"], "left")
     is_promoted = F.col("_promoted") == 1
     return joined.groupBy("week_no").agg(
         F.sum("lines").cast("bigint").alias("lines"),
@@ -108,13 +109,11 @@ def store_week_promotion_summary(promotions: DataFrame) -> DataFrame:
     )
 
 
-def campaign_targeting_reach(
-    windows: DataFrame, transactions: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def campaign_targeting_reach(windows: DataFrame, transactions: DataFrame) -> DataFrame:
     """Per campaign window: targeted households, those who shopped inside it, and their spend there.
 
     Lines are first summed per household and day, so the range join sees at
-    most one row per household-day; windows are broadcast when proven small.
+    most one row per household-day.
     """
     w = windows.select("campaign", "start_day", "end_day", "household_key").distinct()
     targeted = w.groupBy("campaign", "start_day", "end_day").agg(
@@ -124,7 +123,6 @@ def campaign_targeting_reach(
     live = w.filter(F.col("start_day").isNotNull() & F.col("end_day").isNotNull()).withColumnRenamed(
         "household_key", "_hh"
     )
-    live = bounded_broadcast(live, max_broadcast_rows)
     inside = daily.join(
         live,
         (daily["household_key"] == live["_hh"]) & (daily["day"] >= live["start_day"]) & (daily["day"] <= live["end_day"]),
@@ -195,3 +193,27 @@ def weekly_exposure_spend(flagged: DataFrame) -> DataFrame:
         F.count_distinct("household_key").alias("households"),
         F.sum("sales_value").cast(SPEND).alias("sales"),
     )
+
+
+def household_category_share(transactions: DataFrame, products: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each household's spend and share of spend per department, inside and outside its campaign windows.
+
+    Lines of unknown products have a NULL department. A share is NULL when the
+    household spent nothing in that period.
+    """
+    departments = products.select("product_id", F.col("department"))
+    lines = transactions.select("household_key", "product_id", "day", "sales_value")
+    daily = salted_join(lines, departments, ["product_id"], "left").groupBy("household_key", "department", "day").agg(
+        F.sum("sales_value").alias("spend"))
+    spend = {
+        f"{name}_spend": F.coalesce(F.sum(F.when(F.col("in_campaign") == period, F.col("spend"))), F.lit(0)).cast(SPEND)
+        for name, period in (("baseline", 0), ("campaign", 1))
+    }
+    per_department = flag_exposure(daily, windows).groupBy("household_key", "department").agg(
+        *[total.alias(name) for name, total in spend.items()])
+    household = Window.partitionBy("household_key")
+    shares = [
+        F.try_divide(F.col(name).cast("double"), F.sum(name).over(household).cast("double"))
+        .alias(name.replace("spend", "share")) for name in spend
+    ]
+    return per_department.select("*", *shares)

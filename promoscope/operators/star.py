@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promoscope.functions.constants import CALENDAR_ANCHOR, CALENDAR_DAYS
-from promoscope.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 
 def calendar_seed(spark: SparkSession, days: int = CALENDAR_DAYS, anchor: str = CALENDAR_ANCHOR) -> DataFrame:
@@ -98,11 +97,9 @@ def dim_store(transactions: DataFrame, promotions: DataFrame) -> DataFrame:
     return transactions.select("store_id").union(promotions.select("store_id")).distinct()
 
 
-def dim_coupon(
-    coupons: DataFrame, campaigns: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def dim_coupon(coupons: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Coupon rows with their campaign type; NULL when the campaign is not in ``campaigns``."""
-    types = bounded_broadcast(campaigns.select("campaign_id", "campaign_type"), max_broadcast_rows)
+    types = campaigns.select("campaign_id", "campaign_type")
     c = coupons.select("coupon_upc", "product_id", F.col("campaign").alias("campaign_id"))
     return c.join(types, "campaign_id", "left").select("coupon_upc", "product_id", "campaign_id", "campaign_type")
 

@@ -131,6 +131,43 @@ def gold_suite(gold: Gold) -> DataFrame:
     return Q.union_reports([Q.as_report(c, "gold") for c in checks])
 
 
+# Columns of gold objects that must hold a value.
+GOLD_REQUIRED = {
+    "dim_date": ("day_number", "calendar_date"),
+    "dim_household": ("household_key",),
+    "dim_product": ("product_id",),
+    "dim_campaign": ("campaign_id", "campaign_type", "start_day", "end_day"),
+    "dim_store": ("store_id",),
+    "dim_coupon": ("coupon_upc",),
+    "fact_transactions": ("household_key", "product_id", "store_id", "day_number", "quantity", "sales_value"),
+    "fact_coupon_redemption": ("household_key", "coupon_upc", "campaign_id", "day_number", "redemption_event_key"),
+    "fact_store_promotion": ("product_id", "store_id", "week_no"),
+    "fact_campaign_lift": ("household_key", "category", "baseline_spend", "baseline_days", "campaign_spend",
+                           "campaign_days"),
+}
+
+
+def gold_required(gold: Gold) -> DataFrame:
+    """Rows without a value in each required column, and redeemed coupons missing from their campaign.
+
+    All columns of one object are counted in one pass over it.
+    """
+    reports = []
+    for name, columns in GOLD_REQUIRED.items():
+        counts = getattr(gold, name).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+        row = F.explode(F.array(*[F.struct(F.lit(c).alias("columns"), F.col(c).alias("observed")) for c in columns]))
+        reports.append(counts.select(row.alias("found")).select(
+            F.lit(name).alias("table_name"), F.lit("not_null").alias("check_name"), "found.columns", "found.observed"))
+    coupon = ["coupon_upc", "campaign_id"]
+    known = gold.dim_coupon.select(*coupon).distinct()
+    missing = gold.fact_coupon_redemption.select(*coupon).dropna().join(known, coupon, "left_anti")
+    reports.append(missing.agg(F.count("*").alias("observed")).select(
+        F.lit("fact_coupon_redemption").alias("table_name"), F.lit("foreign_key").alias("check_name"),
+        F.lit(", ".join(coupon)).alias("columns"), "observed"))
+    status = F.when(F.col("observed") == 0, "PASS").otherwise("FAIL")
+    return Q.union_reports(reports).select("*", F.lit(0).cast("long").alias("expected"), status.alias("status"))
+
+
 def lift_source_pairs(silver: Silver) -> DataFrame:
     """Household-commodity pairs of lines with a known product (NULL commodity is a value)."""
     lines = silver.transaction_data.select("household_key", "product_id").distinct()

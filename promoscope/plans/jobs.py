@@ -225,6 +225,16 @@ def lift_by_demographic(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.lift_by_demographic(g.fact_campaign_lift, g.dim_household)
 
 
+def lift_by_campaign_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _silver(spark, raw_dir)
+    return lift.lift_by_campaign_type(s.transaction_data, s.product, s.campaign_table, s.campaign_desc)
+
+
+def household_category_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    g = _gold(spark, raw_dir)
+    return reports.household_category_share(g.silver.transaction_data, g.silver.product, g.exposure_windows)
+
+
 def category_lift_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.category_lift_summary(_gold(spark, raw_dir).fact_campaign_lift)
 
@@ -366,17 +376,23 @@ def _stored_gold(spark: SparkSession, raw_dir: str) -> Gold:
     return gold
 
 
-def dq_silver_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return checks.silver_suite(_stored_silver(spark, raw_dir)[0])
+def dq_silver_suite(spark: SparkSession, raw_dir: str,
+                    expected_unknown_mailers: int = checks.UNKNOWN_MAILER_PROMOTIONS) -> DataFrame:
+    return checks.silver_suite(_stored_silver(spark, raw_dir)[0], expected_unknown_mailers)
 
 
 def dq_gold_suite(spark: SparkSession, raw_dir: str) -> DataFrame:
     return checks.gold_suite(_stored_gold(spark, raw_dir))
 
 
-def dq_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+def dq_gold_required(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return checks.gold_required(_stored_gold(spark, raw_dir))
+
+
+def dq_summary(spark: SparkSession, raw_dir: str,
+               expected_unknown_mailers: int = checks.UNKNOWN_MAILER_PROMOTIONS) -> DataFrame:
     g = _stored_gold(spark, raw_dir)
-    report = checks.silver_suite(g.silver).unionByName(checks.gold_suite(g))
+    report = checks.silver_suite(g.silver, expected_unknown_mailers).unionByName(checks.gold_suite(g))
     return quality.dq_summary(report)
 
 
@@ -395,8 +411,7 @@ def full_refresh_write(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def load_timestamp(spark: SparkSession, raw_dir: str) -> DataFrame:
-    loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return refresh.stamp_load_time(_silver(spark, raw_dir).transaction_data, loaded_at)
+    return refresh.stamp_load_time(_silver(spark, raw_dir).transaction_data, dt.datetime.now(dt.timezone.utc))
 
 
 def household_bucketed_write(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from promoscope.functions.constants import CALENDAR_ANCHOR, CALENDAR_DAYS
-from promoscope.functions.joins import DEFAULT_BROADCAST_ROWS
 from promoscope.operators import cleanse, exposure, lift, star
 from promoscope.sources.raw import read_all_raw
 
@@ -110,13 +109,11 @@ class Gold:
         *,
         calendar_days: int = CALENDAR_DAYS,
         anchor: str = CALENDAR_ANCHOR,
-        max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     ):
         self.spark = spark
         self.silver = silver
         self.calendar_days = calendar_days
         self.anchor = anchor
-        self.max_broadcast_rows = max_broadcast_rows
 
     @cached_property
     def calendar_seed(self) -> DataFrame:
@@ -148,7 +145,7 @@ class Gold:
 
     @cached_property
     def dim_coupon(self) -> DataFrame:
-        return star.dim_coupon(self.silver.coupon, self.dim_campaign, self.max_broadcast_rows)
+        return star.dim_coupon(self.silver.coupon, self.dim_campaign)
 
     @cached_property
     def fact_transactions(self) -> DataFrame:
@@ -164,7 +161,6 @@ class Gold:
             self.silver.transaction_data,
             self.silver.product,
             self.exposure_windows,
-            max_broadcast_rows=self.max_broadcast_rows,
         )
 
     @cached_property

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,12 +65,13 @@ class LoadAudit:
         self.root = root
         self.rows: list[AuditRow] = []
 
-    def run(self, layer: str, table: str, write) -> int:
+    def run(self, layer: str, table: str, build: Callable[[], DataFrame]) -> int:
+        """Build a table and store it as ``<layer>.<table>``; a failure in either is recorded and raised."""
         start = time.perf_counter()
         try:
-            rows = write()
+            rows = full_refresh_write(build(), f"{layer}.{table}", table_path(self.root, layer, table))
         except Exception as exc:
-            self.rows.append(AuditRow(layer, table, None, time.perf_counter() - start, "FAILED", str(exc)[:2000]))
+            self.rows.append(AuditRow(layer, table, None, time.perf_counter() - start, "FAILED", str(exc)))
             self.save()
             raise LoadFailed(f"{layer}.{table}: {exc}") from exc
         self.rows.append(AuditRow(layer, table, rows, time.perf_counter() - start, "OK", None))
@@ -91,9 +93,8 @@ def bronze_load(spark: SparkSession, raw_dir: str, root: str, audit: LoadAudit |
     create_layers(spark, root, ["bronze"])
     counts = []
     for t in RAW_TABLES:
-        df = read_raw(spark, raw_dir, t)
-        rows = audit.run("bronze", t, lambda df=df, t=t: full_refresh_write(df, f"bronze.{t}", table_path(root, "bronze", t)))
-        counts.append((t, rows))
+        counts.append((t, audit.run("bronze", t, lambda t=t: read_raw(spark, raw_dir, t))))
+    audit.save()
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
@@ -114,7 +115,7 @@ def silver_load(spark: SparkSession, root: str, audit: LoadAudit | None = None,
     from the stored, cleaned sales lines, so the raw sales are parsed once.
     """
     audit = audit or LoadAudit(spark, root)
-    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
     create_layers(spark, root, ["silver"])
     cleaners = {
         "campaign_desc": cleanse.silver_campaign_desc,
@@ -125,16 +126,17 @@ def silver_load(spark: SparkSession, root: str, audit: LoadAudit | None = None,
         "product": cleanse.silver_product,
         "transaction_data": cleanse.silver_transactions,
     }
-    counts = []
-    for t in SILVER_ORDER:
+
+    def cleaned(t: str) -> DataFrame:
         if t == "hh_demographic":
             lines = spark.table("silver.transaction_data")
-            df = cleanse.silver_unknown_households(cleanse.silver_hh_demographic(_bronze(spark, t)), lines)
-        else:
-            df = cleaners[t](_bronze(spark, t))
-        out = stamp_load_time(df, loaded_at)
-        rows = audit.run("silver", t, lambda out=out, t=t: full_refresh_write(out, f"silver.{t}", table_path(root, "silver", t)))
-        counts.append((t, rows))
+            return cleanse.silver_unknown_households(cleanse.silver_hh_demographic(_bronze(spark, t)), lines)
+        return cleaners[t](_bronze(spark, t))
+
+    counts = []
+    for t in SILVER_ORDER:
+        counts.append((t, audit.run("silver", t, lambda t=t: stamp_load_time(cleaned(t), loaded_at))))
+    audit.save()
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
@@ -146,12 +148,14 @@ def stored_silver(spark: SparkSession) -> Silver:
     return model
 
 
-def publish_gold(spark: SparkSession, root: str, silver: Silver) -> dict[str, int]:
+def publish_gold(spark: SparkSession, root: str, silver: Silver, audit: LoadAudit | None = None) -> dict[str, int]:
     """Write every gold object as ``gold.<name>``; returns row counts by name."""
+    audit = audit or LoadAudit(spark, root)
     create_layers(spark, root, ["gold"])
     gold = Gold(spark, silver)
-    return {name: full_refresh_write(df, f"gold.{name}", table_path(root, "gold", name))
-            for name, df in gold.objects().items()}
+    counts = {name: audit.run("gold", name, lambda name=name: getattr(gold, name)) for name in GOLD_OBJECTS}
+    audit.save()
+    return counts
 
 
 def stored_gold(spark: SparkSession, silver: Silver) -> Gold:
@@ -183,24 +187,24 @@ def published_objects(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "layer string, object_name string, kind string")
 
 
-def warehouse_refresh(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
+def warehouse_refresh(spark: SparkSession, raw_dir: str, root: str, expected_unknown_mailers: int | None = None) -> DataFrame:
     """Rebuild bronze, silver and gold from the raw feeds, then run and store both quality suites.
 
     Returns one row per stored object: layer, table name and row count.
     Failed quality checks are reported in ``quality.silver_report`` and
     ``quality.gold_report``, not raised; a load error stops the run after the
-    audit has recorded it.
+    audit has recorded it. ``expected_unknown_mailers`` is the fixed count that
+    the silver suite compares with, which depends on the dataset.
     """
     audit = LoadAudit(spark, root)
     bronze_load(spark, raw_dir, root, audit)
     silver_load(spark, root, audit)
-    audit.save()
     silver = stored_silver(spark)
-    gold_counts = publish_gold(spark, root, silver)
+    publish_gold(spark, root, silver, audit)
     gold = stored_gold(spark, silver)
     create_layers(spark, root, ["quality"])
-    full_refresh_write(checks.silver_suite(silver), "quality.silver_report", table_path(root, "quality", "silver_report"))
+    expected = {} if expected_unknown_mailers is None else {"expected_unknown_mailers": expected_unknown_mailers}
+    full_refresh_write(checks.silver_suite(silver, **expected), "quality.silver_report", table_path(root, "quality", "silver_report"))
     full_refresh_write(checks.gold_suite(gold), "quality.gold_report", table_path(root, "quality", "gold_report"))
     rows = [(r.layer, r.table_name, r.rows) for r in audit.rows]
-    rows += [("gold", name, n) for name, n in gold_counts.items()]
     return spark.createDataFrame(rows, "layer string, table_name string, rows bigint")

@@ -20,6 +20,7 @@ def _lines(spark: SparkSession, path: str, header: bool) -> DataFrame:
         spark.read.schema("line string")
         .option("header", header)
         .option("sep", _WHOLE_LINE_SEPARATOR)
+        .option("lineSep", "\n")
         .option("quote", "")
         .option("escape", "")
         .option("ignoreLeadingWhiteSpace", False)

@@ -27,6 +27,9 @@ def raw_stream_source(base: str, table: str) -> str:
     return posixpath.join(base.rstrip("/"), "{" + f"{table}.parquet" + "}")
 
 
+# Session setting that spreads feeds of few splits over the cores; see read_raw.
+BALANCE_SETTING = "spark.promoscope.balanceFeeds"
+
 # Feeds whose volume grows with sales (the others are reference data), with
 # the key columns used to spread them: keys every cleaning step requires, so
 # they are read anyway and hashing on them costs no extra column.
@@ -36,32 +39,19 @@ VOLUME_FEEDS: dict[str, tuple[str, ...]] = {
 }
 
 
-def read_raw(spark: SparkSession, base: str, table: str, balance: bool | None = None) -> DataFrame:
+def read_raw(spark: SparkSession, base: str, table: str) -> DataFrame:
     """Read one raw feed with its declared schema.
 
-    With ``balance`` (by default, for the volume feeds only), a feed stored
-    in fewer splits than the session has cores (one large row group, say) is
-    hashed over the cores on its required key columns, so that parsing does
-    not run as a single task. Hashing is deterministic, so a retried task
-    sends the same rows to the same place, and it keeps column pruning. Feeds
-    that already have enough splits, as any large feed on a cluster does, are
-    read as they are.
+    On one machine, a feed stored as a single large row group would be parsed
+    by a single task. With the session setting ``spark.promoscope.balanceFeeds``
+    at "true" (off by default, as it shuffles the feed), the volume feeds are
+    hashed over the cores on required key columns first.
     """
     if table not in RAW_TABLES:
         raise ValueError(f"unknown raw table {table!r}")
     df = spark.read.schema(raw_schema(table)).parquet(raw_path(base, table))
-    if balance is None:
-        balance = table in VOLUME_FEEDS
-    if balance:
-        try:
-            cores = spark.sparkContext.defaultParallelism
-            splits = df.rdd.getNumPartitions()
-        except Exception:
-            # Sessions without a local context (remote clients) read as is.
-            return df
-        if splits < cores:
-            keys = VOLUME_FEEDS.get(table)
-            df = df.repartition(cores, *keys) if keys else df.repartition(cores)
+    if table in VOLUME_FEEDS and spark.conf.get(BALANCE_SETTING, "false") == "true":
+        return df.repartition(spark.sparkContext.defaultParallelism, *VOLUME_FEEDS[table])
     return df
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from promoscope.functions.joins import DEFAULT_BROADCAST_ROWS, lookup_join
+from promoscope.functions.joins import salted_join
 from promoscope.operators.cleanse import silver_transactions
 from promoscope.operators.exposure import flag_exposure
 from promoscope.schemas import SPEND, raw_schema
@@ -69,7 +69,6 @@ def start_exposure_spend(
     *,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> StreamingQuery:
     """Keep spend per household, category, period and day up to date as lines arrive.
 
@@ -82,10 +81,10 @@ def start_exposure_spend(
     the latest value of every group into the period-spend table.
     """
     lines = silver_transactions(raw_line_stream(spark, source, max_files_per_trigger))
-    flagged = flag_exposure(lines, windows, max_broadcast_rows=max_broadcast_rows)
+    flagged = flag_exposure(lines, windows)
     categories = products.select("product_id", F.col("commodity_desc").alias("category"))
     daily = (
-        lookup_join(flagged, categories, ["product_id"], "inner", max_broadcast_rows)
+        salted_join(flagged, categories, ["product_id"], "inner")
         .groupBy("household_key", "category", "in_campaign", "day")
         .agg(F.sum("sales_value").alias("spend"))
     )

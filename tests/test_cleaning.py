@@ -118,11 +118,12 @@ def test_cleaning_is_idempotent_on_its_output(spark, small_dir):
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
-def test_promotion_collapse_by_dictionary_matches_text_aggregation(spark, odd_dir):
+def test_promotions_are_cleaned_in_one_read_without_a_job(spark, small_dir):
     from promoscope.sources.raw import read_raw
-    from tests.compare import assert_same_rows
 
-    raw = read_raw(spark, odd_dir, "causal_data")
-    by_rank = cleanse.silver_causal_data(raw).collect()
-    by_text = cleanse.silver_causal_data(raw, max_codes=0).collect()
-    assert_same_rows(by_rank, by_text, "promotion collapse")
+    group = "promotion-plan"
+    spark.sparkContext.setJobGroup(group, "building only")
+    cleaned = cleanse.silver_causal_data(read_raw(spark, small_dir, "causal_data"))
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(group)

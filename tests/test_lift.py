@@ -90,15 +90,6 @@ def test_repeated_window_changes_nothing(example):
     assert before == after
 
 
-def test_shuffle_fallback_matches_broadcast(example):
-    lines, products, windows = example
-    broadcast = sorted(exposure.exposure_flag(lines, windows).collect())
-    shuffled = sorted(exposure.exposure_flag(lines, windows, max_broadcast_rows=0).collect())
-    assert broadcast == shuffled
-    assert sorted(lift.fact_campaign_lift(lines, products, windows, max_broadcast_rows=0).collect()) == sorted(
-        lift.fact_campaign_lift(lines, products, windows).collect())
-
-
 def test_flag_matches_brute_force_and_keeps_row_count(spark, odd_dir):
     from promoscope.plans.model import Silver
 
@@ -125,13 +116,13 @@ def test_spend_sums_to_matched_sales(spark, small_dir):
 
 
 def test_salted_lookup_join_matches_plain_join(spark, odd_dir):
-    from promoscope.functions.joins import lookup_join
+    from promoscope.functions.joins import salted_join
     from promoscope.plans.model import Silver
     from tests.compare import assert_same_rows
 
     s = Silver.from_folder(spark, odd_dir)
     attrs = s.product.select("product_id", "commodity_desc")
     for how in ("inner", "left"):
-        salted = lookup_join(s.transaction_data, attrs, ["product_id"], how, max_rows=0, buckets=7)
+        salted = salted_join(s.transaction_data, attrs, ["product_id"], how, buckets=7)
         plain = s.transaction_data.join(attrs, ["product_id"], how)
         assert_same_rows(salted.collect(), plain.collect(), f"salted {how} join")

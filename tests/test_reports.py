@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from promoscope.operators import reports
+from promoscope.operators import exposure, lift, reports
 from promoscope.plans import jobs
 
 
@@ -46,3 +46,21 @@ def test_demographic_and_category_summaries_cover_every_lift_row(spark, small_di
     assert by_category.agg(F.sum("households")).collect()[0][0] == lift.count()
     by_age = jobs.lift_by_demographic(spark, small_dir)
     assert by_age.agg(F.sum("pairs")).collect()[0][0] >= lift.count()
+
+
+def test_lift_by_type_and_department_shares_by_hand(spark):
+    # Household 1 is under a Broad campaign on days 11-15 and a Seasonal one on days 14-20.
+    lines = spark.createDataFrame([(1, 7, day, 2.0 if day <= 10 else 3.0) for day in range(1, 21)] + [(1, 8, 1, 5.0)],
+                                  "household_key int, product_id int, day smallint, sales_value double")
+    lines = lines.withColumn("sales_value", F.col("sales_value").cast("decimal(10,2)"))
+    products = spark.createDataFrame([(7, "BEEF", "MEAT")], "product_id int, commodity_desc string, department string")
+    targeting = spark.createDataFrame([(1, 1), (1, 2), (1, 2)], "household_key int, campaign smallint")
+    campaigns = spark.createDataFrame([(1, "Broad", 11, 15), (2, "Seasonal", 14, 20)],
+                                      "campaign smallint, description string, start_day smallint, end_day smallint")
+    rows = lift.lift_by_campaign_type(lines, products, targeting, campaigns).collect()
+    assert {(r.campaign_type, r.baseline_days, r.campaign_days, float(r.campaign_spend), float(r.lift_per_day)) for r in rows} == {
+        ("Broad", 10, 5, 15.0, 1.0), ("Seasonal", 10, 7, 21.0, 1.0)}
+    windows = exposure.exposure_windows(targeting, campaigns)
+    shares = {r.department: (float(r.baseline_spend), float(r.campaign_spend), r.baseline_share, r.campaign_share)
+              for r in reports.household_category_share(lines, products, windows).collect()}
+    assert shares == {"MEAT": (20.0, 30.0, 0.8, 1.0), None: (5.0, 0.0, 0.2, 0.0)}

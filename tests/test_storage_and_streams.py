@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import time
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from promoscope.operators import star
 from promoscope.operators.cleanse import silver_transactions
 from promoscope.plans import jobs, refresh
 from promoscope.plans.model import Silver
@@ -42,26 +46,56 @@ def test_refresh_twice_gives_the_same_counts(spark, small_dir, scratch):
     assert first == second and len(first) == 27
     assert spark.table("quality.silver_report").count() == 28
     audit = spark.table("audit.load_audit").collect()
-    assert len(audit) == 16 and all(r.status == "OK" and r.seconds >= 0 for r in audit)
+    assert len(audit) == 27 and all(r.status == "OK" and r.seconds >= 0 for r in audit)
     stamps = spark.table("silver.transaction_data").agg(F.countDistinct("dwh_create_date"),
                                                         F.count_if(F.col("dwh_create_date").isNull())).collect()[0]
     assert tuple(stamps) == (1, 0)
 
 
-def test_failed_load_is_audited_then_raised(spark, scratch):
-    audit = refresh.LoadAudit(spark, scratch)
+def failure(spark) -> tuple:
+    rows = [r for r in spark.table("audit.load_audit").collect() if r.status == "FAILED"]
+    assert len(rows) == 1
+    return rows[0].layer, rows[0].table_name, rows[0].error
 
-    def broken():
-        raise ValueError("disk full")
 
+def test_missing_feed_is_audited_then_raised(spark, scratch):
+    with pytest.raises(refresh.LoadFailed):
+        refresh.bronze_load(spark, os.path.join(scratch, "nowhere"), scratch)
+    layer, table, error = failure(spark)
+    assert (layer, table) == ("bronze", "campaign_desc") or layer == "bronze"
+    assert "nowhere" in error
+
+
+def test_failing_cleaning_and_gold_steps_are_audited_whole(spark, small_dir, scratch, monkeypatch):
+    message = "made up for the test " * 200
+
+    def broken(*args, **kwargs):
+        raise ValueError(message)
+
+    refresh.bronze_load(spark, small_dir, scratch)
+    assert spark.table("audit.load_audit").count() == 8
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh.cleanse, "silver_coupon", broken)
+        with pytest.raises(refresh.LoadFailed):
+            refresh.silver_load(spark, scratch)
+    assert failure(spark) == ("silver", "coupon", message)
+    refresh.silver_load(spark, scratch)
+    monkeypatch.setattr(star, "dim_store", broken)
+    with pytest.raises(refresh.LoadFailed):
+        refresh.publish_gold(spark, scratch, refresh.stored_silver(spark))
+    assert failure(spark) == ("gold", "dim_store", message)
+
+
+def test_load_time_is_true_wherever_the_program_runs(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
     try:
-        audit.run("bronze", "product", broken)
-    except refresh.LoadFailed:
-        pass
-    else:
-        raise AssertionError("the failure was swallowed")
-    rows = spark.table("audit.load_audit").collect()
-    assert [(r.table_name, r.status, r.error) for r in rows] == [("product", "FAILED", "disk full")]
+        loaded_at = dt.datetime(2024, 5, 1, 12, tzinfo=dt.timezone.utc)
+        stamped = refresh.stamp_load_time(spark.range(1), loaded_at)
+        assert stamped.select(F.unix_timestamp("dwh_create_date")).collect()[0][0] == loaded_at.timestamp()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
 
 
 def test_csv_extract_excludes_and_counts_malformed_lines(spark, scratch):
@@ -69,16 +103,16 @@ def test_csv_extract_excludes_and_counts_malformed_lines(spark, scratch):
     os.makedirs(path)
     # Made-up extract for the test: one line has a value holding a comma.
     with open(os.path.join(path, "part-0.csv"), "w", encoding="utf-8") as f:
-        f.write("a,b,c\n 1 ,\t2,\n3,4,5\n6,4,25,7\n")
+        f.write("a,b,c\n 1 ,\t2,\n3,4,5\n6,4,25,7\n8\r,9,10\n")
     schema = raw_schema("coupon")
     rows, malformed = read_csv_raw(spark, path, schema)
     got = sorted(tuple(r) for r in rows.fillna("<null>").collect())
-    assert got == [(" 1 ", "\t2", "<null>"), ("3", "4", "5")]
+    assert got == [(" 1 ", "\t2", "<null>"), ("3", "4", "5"), ("8\r", "9", "10")]
     assert malformed.get["malformed"] == 1
 
 
 def test_stream_restart_neither_loses_nor_repeats(spark, odd_dir, scratch):
-    raw = read_raw(spark, odd_dir, "transaction_data", balance=False)
+    raw = read_raw(spark, odd_dir, "transaction_data")
     source = os.path.join(scratch, "incoming")
     raw.repartition(4).write.parquet(os.path.join(scratch, "staged"))
     staged = sorted(p for p in os.listdir(os.path.join(scratch, "staged")) if p.endswith(".parquet"))
@@ -98,7 +132,7 @@ def test_streaming_spend_matches_batch_in_any_arrival_order(spark, small_dir, sc
 
     s = Silver.from_folder(spark, small_dir)
     windows = exposure.exposure_windows(s.campaign_table, s.campaign_desc)
-    raw = read_raw(spark, small_dir, "transaction_data", balance=False)
+    raw = read_raw(spark, small_dir, "transaction_data")
     source = os.path.join(scratch, "incoming")
     # Later days arrive first, so groups are updated by late lines.
     raw.orderBy(F.col("day").desc_nulls_first()).repartition(3, "day").write.parquet(source)
