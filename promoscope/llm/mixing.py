@@ -21,7 +21,7 @@ from promoscope.sources.warehouse import stage
 
 WORD_RUN = r"[^\x20\x09-\x0D]+"
 # Hash cells from which shards are put together.
-_CELLS = 1 << 14
+_CELLS = 1 << 20
 
 
 def share_out(sizes: Mapping[str | None, int], weights: Mapping[str | None, float],
