@@ -447,6 +447,74 @@ _BODIES.update({
         + "SELECT 'silver' AS layer, table_name, rows FROM (" + _SILVER_COUNTS + ") UNION ALL " + _GOLD_COUNTS),
 })
 
+_CTES["covered"] = """
+SELECT DISTINCT coupon_upc, campaign, product_id FROM s_coupon"""
+_BODIES.update({
+    "coupon_sales_attribution": """
+SELECT r.household_key, r.day AS day_number, r.coupon_upc, r.campaign AS campaign_id,
+  (SELECT count(*) FROM covered c WHERE c.coupon_upc = r.coupon_upc AND c.campaign = r.campaign) AS products,
+  CAST(coalesce(w.sales, 0) AS DECIMAL(38,2)) AS week_sales, CAST(coalesce(b.sales, 0) AS DECIMAL(38,2)) AS baseline_sales,
+  coalesce(n.weeks, 0) AS baseline_weeks, CAST(coalesce(b.sales, 0) AS DOUBLE) / nullif(n.weeks, 0) AS baseline_sales_per_week
+FROM s_coupon_redempt r
+LEFT JOIN (SELECT e.household_key, e.day, e.coupon_upc, e.campaign, sum(f.sales_value) AS sales
+           FROM s_coupon_redempt e JOIN covered c ON c.coupon_upc = e.coupon_upc AND c.campaign = e.campaign
+           JOIN flagged f ON f.household_key = e.household_key AND f.product_id = c.product_id
+                         AND ceil(f.day / 7.0) = ceil(e.day / 7.0) GROUP BY ALL) w
+  ON w.household_key = r.household_key AND w.day = r.day AND w.coupon_upc = r.coupon_upc AND w.campaign = r.campaign
+LEFT JOIN (SELECT e.household_key, e.day, e.coupon_upc, e.campaign, sum(f.sales_value) AS sales
+           FROM s_coupon_redempt e JOIN covered c ON c.coupon_upc = e.coupon_upc AND c.campaign = e.campaign
+           JOIN flagged f ON f.household_key = e.household_key AND f.product_id = c.product_id AND f.in_campaign = 0
+           GROUP BY ALL) b
+  ON b.household_key = r.household_key AND b.day = r.day AND b.coupon_upc = r.coupon_upc AND b.campaign = r.campaign
+LEFT JOIN (SELECT household_key, count(DISTINCT ceil(day / 7.0)) AS weeks FROM flagged WHERE in_campaign = 0
+           GROUP BY household_key) n ON n.household_key = r.household_key""",
+    "product_promotion_lift": f"""
+SELECT *, CAST(promoted_sales_per_week - other_sales_per_week AS DECIMAL(38,6)) AS lift_per_week FROM (
+  SELECT *, {_rate('promoted_sales', 'promoted_weeks')} AS promoted_sales_per_week,
+         {_rate('other_sales', 'other_weeks')} AS other_sales_per_week FROM (
+    SELECT product_id, count(*) AS stores, CAST(sum(pw) AS BIGINT) AS promoted_weeks,
+           CAST(sum(ps) AS DECIMAL(38,2)) AS promoted_sales, CAST(sum(ow) AS BIGINT) AS other_weeks,
+           CAST(sum(os) AS DECIMAL(38,2)) AS other_sales
+    FROM (SELECT product_id, store_id, count(*) FILTER (promoted) AS pw, sum(sales) FILTER (promoted) AS ps,
+                 count(*) FILTER (NOT promoted) AS ow, sum(sales) FILTER (NOT promoted) AS os
+          FROM (SELECT product_id, store_id, week_no, sum(sales_value) AS sales,
+                       EXISTS (SELECT 1 FROM s_causal_data c WHERE c.product_id = t.product_id AND c.store_id = t.store_id
+                               AND c.week_no = t.week_no AND (c.display <> '0' OR c.mailer <> '0')) AS promoted
+                FROM s_transactions t WHERE week_no IS NOT NULL GROUP BY product_id, store_id, week_no)
+          GROUP BY product_id, store_id) WHERE pw > 0 AND ow > 0 GROUP BY product_id))""",
+    "basket_category_affinity": """
+WITH held AS (SELECT DISTINCT t.basket_id, p.commodity_desc AS category FROM s_transactions t
+              JOIN s_product p ON p.product_id = t.product_id WHERE p.commodity_desc IS NOT NULL),
+     each AS (SELECT category, count(*) AS baskets FROM held GROUP BY category)
+SELECT p.category_a, p.category_b, a.baskets AS baskets_a, b.baskets AS baskets_b, p.baskets_both,
+       p.baskets_both * CAST((SELECT count(DISTINCT basket_id) FROM s_transactions) AS DOUBLE)
+         / (a.baskets * b.baskets) AS affinity
+FROM (SELECT x.category AS category_a, y.category AS category_b, count(*) AS baskets_both
+      FROM held x JOIN held y ON x.basket_id = y.basket_id AND x.category < y.category GROUP BY ALL) p
+JOIN each a ON a.category = p.category_a JOIN each b ON b.category = p.category_b""",
+    "household_profile": """
+SELECT k.household_key, coalesce(t.lines, 0) AS lines, coalesce(t.baskets, 0) AS baskets, coalesce(t.stores, 0) AS stores,
+       CAST(coalesce(t.sales, 0) AS DECIMAL(38,2)) AS sales, t.first_day, t.last_day,
+       (SELECT count(*) FROM s_coupon_redempt r WHERE r.household_key = k.household_key) AS redemptions,
+       (SELECT count(DISTINCT campaign) FROM s_campaign_table c WHERE c.household_key = k.household_key) AS campaigns,
+       CASE WHEN k.household_key IN (SELECT household_key FROM s_hh_demographic WHERE household_key IS NOT NULL)
+            THEN 1 ELSE 0 END AS has_demographics
+FROM (SELECT household_key FROM s_transactions UNION SELECT household_key FROM s_coupon_redempt
+      UNION SELECT household_key FROM s_hh_demographic UNION SELECT household_key FROM s_campaign_table) k
+LEFT JOIN (SELECT household_key, count(*) AS lines, count(DISTINCT basket_id) AS baskets, count(DISTINCT store_id) AS stores,
+                  sum(sales_value) AS sales, min(day) AS first_day, max(day) AS last_day
+           FROM s_transactions GROUP BY household_key) t ON t.household_key = k.household_key
+WHERE k.household_key IS NOT NULL""",
+    "week_offset_alignment": """
+SELECT t.week_no, count(*) AS lines, count(*) FILTER (ceil(day / 7.0) = t.week_no) AS default_matches,
+       count(*) FILTER (ceil((day + 2) / 7.0) = t.week_no) AS offset_matches,
+       any_value(c.first_date) AS week_start_date, any_value(c.last_date) AS week_end_date
+FROM s_transactions t LEFT JOIN (
+  SELECT ceil((day_number + 2) / 7.0) AS week, min(calendar_date) AS first_date, max(calendar_date) AS last_date
+  FROM calendar GROUP BY 1) c ON c.week = t.week_no
+WHERE t.week_no IS NOT NULL GROUP BY t.week_no""",
+})
+
 # Which common table expressions each body needs, in dependency order.
 _ORDER = list(_CTES)
 

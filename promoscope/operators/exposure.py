@@ -7,12 +7,9 @@ each household are first merged into disjoint intervals; a purchase then
 matches at most one interval, and the flag is a left join that can never
 multiply rows.
 
-The merged intervals are tiny next to the sales lines (a few per household),
-so they are broadcast after a row-count check and the sales lines are flagged
-where they are read, without a shuffle; a hot household costs nothing extra.
-Beyond the bound, intervals are expanded to exposed household-days and
-joined on ``(household_key, day)``, which spreads even a very large household
-over its shopping days.
+Merged intervals are expanded to exposed household-days and joined on
+``(household_key, day)``, which spreads even a very large household over its
+shopping days; Spark broadcasts them where they are small.
 """
 
 from __future__ import annotations

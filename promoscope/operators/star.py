@@ -1,8 +1,8 @@
 """Gold star schema: calendar, dimensions and facts over the cleaned tables.
 
 Lookups against the calendar and week table broadcast them: their size is
-fixed by the calendar length parameter, not by the data. Lookups against
-data-dependent tables broadcast only after a row-count check.
+fixed by the calendar length parameter, not by the data. Other lookups are
+left to Spark, which broadcasts a side only where its size allows.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ def calendar_seed(spark: SparkSession, days: int = CALENDAR_DAYS, anchor: str =
     )
 
 
-def dim_date(seed: DataFrame) -> DataFrame:
-    """Calendar attributes per day; weekdays count Sunday as 1; dataset week is ceil(day / 7)."""
+def dim_date(seed: DataFrame, week_offset: int = 0) -> DataFrame:
+    """Calendar attributes per day; weekdays count Sunday as 1; dataset week is ceil((day + week_offset) / 7)."""
     d = F.col("calendar_date")
     dow = F.dayofweek(d)
     return seed.select(
@@ -35,7 +35,7 @@ def dim_date(seed: DataFrame) -> DataFrame:
         dow.alias("day_of_week_number"),
         F.date_format(d, "EEEE").alias("day_name"),
         F.when(dow.isin(1, 7), 1).otherwise(0).alias("is_weekend"),
-        F.ceil(F.col("day_number") / 7).cast("int").alias("week_no"),
+        F.ceil((F.col("day_number") + week_offset) / 7).cast("int").alias("week_no"),
     )
 
 

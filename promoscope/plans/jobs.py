@@ -1,8 +1,8 @@
 """Runnable jobs: each takes a Spark session and the folder of raw feeds.
 
-A job reads the raw feeds it needs (``<raw_dir>/<table>.parquet``), builds
-the cleaned and gold tables it depends on as one lazy plan, and returns the
-result DataFrame without running it.
+A job reads the raw feeds it needs (``<raw_dir>/<table>.parquet``) and builds
+the cleaned and gold tables it depends on as one lazy plan. Jobs that load or
+store tables, and the check suites, write these when called.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promoscope.functions.constants import MIN_LIFT_DAYS
-from promoscope.operators import explore, exposure, lift, quality, reports
-from promoscope.plans import checks, refresh
+from promoscope.operators import explore, exposure, lift, quality, reports, shopping
+from promoscope.plans import checks, reconcile, refresh
 from promoscope.plans.model import Gold, Silver, write_and_read
 from promoscope.sources import warehouse
 from promoscope.sources.raw import raw_stream_source, read_raw
@@ -266,6 +266,36 @@ def approx_lift_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.approx_lift_quantiles(_gold(spark, raw_dir).fact_campaign_lift)
 
 
+def coupon_sales_attribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    g = _gold(spark, raw_dir)
+    s = g.silver
+    return shopping.coupon_sales_attribution(s.coupon_redempt, s.coupon, s.transaction_data, g.exposure_windows)
+
+
+def product_promotion_lift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _silver(spark, raw_dir)
+    return shopping.product_promotion_lift(s.transaction_data, s.causal_data)
+
+
+def campaign_control_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _silver(spark, raw_dir)
+    return shopping.campaign_control_comparison(s.campaign_desc, s.campaign_table, s.transaction_data)
+
+
+def basket_category_affinity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _silver(spark, raw_dir)
+    return shopping.basket_category_affinity(s.transaction_data, s.product)
+
+
+def week_offset_alignment(spark: SparkSession, raw_dir: str, week_offset: int = 2) -> DataFrame:
+    g = _gold(spark, raw_dir)
+    return shopping.week_offset_alignment(g.silver.transaction_data, g.calendar_seed, week_offset)
+
+
+def cleaning_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reconcile.cleaning_reconciliation(spark, _silver(spark, raw_dir), warehouse.new_warehouse_root(spark))
+
+
 # Quality checks.
 
 def dq_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -414,14 +444,29 @@ def load_timestamp(spark: SparkSession, raw_dir: str) -> DataFrame:
     return refresh.stamp_load_time(_silver(spark, raw_dir).transaction_data, dt.datetime.now(dt.timezone.utc))
 
 
-def household_bucketed_write(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Store cleaned sales lines in 64 buckets by household; read the table back."""
-    root = warehouse.new_warehouse_root(spark)
+def _store_by_household(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
+    """Store a silver table in 64 buckets by household, beside the plain one; read it back."""
     warehouse.create_layers(spark, root, ["silver"])
-    name = "silver.transaction_data_by_household"
-    path = warehouse.table_path(root, "silver", "transaction_data_by_household")
-    warehouse.bucketed_write(_silver(spark, raw_dir).transaction_data, name, path, "household_key", 64)
-    return spark.table(name)
+    name = f"{name}_by_household"
+    warehouse.bucketed_write(df, f"silver.{name}", warehouse.table_path(root, "silver", name), "household_key", 64)
+    return spark.table(f"silver.{name}")
+
+
+def household_bucketed_write(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store cleaned sales lines by household; read the table back."""
+    lines = _silver(spark, raw_dir).transaction_data
+    return _store_by_household(spark, lines, warehouse.new_warehouse_root(spark), "transaction_data")
+
+
+def household_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store sales lines, redemptions and completed demographics by household, then profile every household."""
+    s, root = _silver(spark, raw_dir), warehouse.new_warehouse_root(spark)
+    stored = Silver(s.raw)
+    for name in ("transaction_data", "coupon_redempt", "hh_demographic"):
+        stored.__dict__[name] = _store_by_household(spark, getattr(stored, name), root, name)
+    # Read as plain files: a read by buckets would give a household with very many lines to one task.
+    lines = spark.read.parquet(warehouse.table_path(root, "silver", "transaction_data_by_household"))
+    return shopping.household_profile(lines, stored.coupon_redempt, s.demographics, s.campaign_table)
 
 
 def table_read(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -449,7 +494,7 @@ def load_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     audit = refresh.LoadAudit(spark, root)
     refresh.bronze_load(spark, raw_dir, root, audit)
     refresh.silver_load(spark, root, audit)
-    return audit.save()
+    return audit.save().drop("malformed_rows")
 
 
 def warehouse_publish(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from promoscope.operators import cleanse
 from promoscope.plans import checks
 from promoscope.plans.model import Gold, Silver
 from promoscope.schemas import RAW_TABLES, raw_schema
+from promoscope.sources.csv import read_csv_table
 from promoscope.sources.raw import read_raw
 from promoscope.sources.warehouse import create_layers, full_refresh_write, table_path
 
@@ -31,6 +32,7 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("seconds", T.DoubleType(), False),
     T.StructField("status", T.StringType(), False),
     T.StructField("error", T.StringType(), True),
+    T.StructField("malformed_rows", T.LongType(), True),
 ])
 
 GOLD_OBJECTS = ("calendar_seed", "dim_date", "dim_household", "dim_product", "dim_campaign", "dim_store",
@@ -51,6 +53,7 @@ class AuditRow:
     seconds: float
     status: str
     error: str | None
+    malformed_rows: int | None = None
 
 
 class LoadFailed(RuntimeError):
@@ -77,8 +80,22 @@ class LoadAudit:
         self.rows.append(AuditRow(layer, table, rows, time.perf_counter() - start, "OK", None))
         return rows
 
+    def run_csv(self, table: str, base: str) -> AuditRow:
+        """Load one raw feed from its CSV file into bronze, counting the lines left out as malformed."""
+        malformed = []
+
+        def build() -> DataFrame:
+            rows, observation = read_csv_table(self.spark, base, table)
+            malformed.append(observation)
+            return rows
+
+        self.run("bronze", table, build)
+        self.rows[-1].malformed_rows = int(malformed[0].get["malformed"])
+        return self.rows[-1]
+
     def frame(self) -> DataFrame:
-        data = [(r.layer, r.table_name, r.rows, float(r.seconds), r.status, r.error) for r in self.rows]
+        data = [(r.layer, r.table_name, r.rows, float(r.seconds), r.status, r.error, r.malformed_rows)
+                for r in self.rows]
         return self.spark.createDataFrame(data, AUDIT_SCHEMA)
 
     def save(self) -> DataFrame:
@@ -98,6 +115,19 @@ def bronze_load(spark: SparkSession, raw_dir: str, root: str, audit: LoadAudit |
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+def bronze_csv_load(spark: SparkSession, csv_dir: str, root: str, audit: LoadAudit | None = None) -> DataFrame:
+    """Land the eight raw feeds from ``<csv_dir>/<table>.csv`` as ``bronze.<table>``, replacing earlier contents.
+
+    Returns each table's rows and the malformed lines left out; both are in the load audit too.
+    """
+    audit = audit or LoadAudit(spark, root)
+    create_layers(spark, root, ["bronze"])
+    loaded = [audit.run_csv(t, csv_dir) for t in RAW_TABLES]
+    audit.save()
+    return spark.createDataFrame([(r.table_name, r.rows, r.malformed_rows) for r in loaded],
+                                 "table_name string, rows bigint, malformed_rows bigint")
+
+
 def _bronze(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(f"bronze.{table}").select(*raw_schema(table).fieldNames())
 

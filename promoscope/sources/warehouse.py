@@ -96,11 +96,16 @@ def bucketed_write(df: DataFrame, table: str, path: str, key: str = "household_k
 
     The bucket layout is recorded in the catalog, so later joins and
     aggregations on ``key`` against tables bucketed the same way need no
-    shuffle, and a filter on one key value reads one bucket.
+    shuffle, and a filter on one key value reads one bucket. Rows are brought
+    together by bucket first, so the number of files follows the amount of
+    data; a bucket that one key fills is written by several tasks.
     """
     obs = Observation(f"rows_{uuid.uuid4().hex}")
     (
         df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        .withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
+        .hint("rebalance", "_bucket")
+        .drop("_bucket")
         .write.mode("overwrite")
         .bucketBy(buckets, key)
         .sortBy(key)

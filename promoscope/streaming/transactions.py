@@ -8,8 +8,6 @@ per batch, so no row is lost or repeated.
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,8 +53,46 @@ def start_transaction_cleanse(
     return writer.start()
 
 
-def _updates_path(sink: str) -> str:
-    return posixpath.join(sink.rstrip("/"), "updates")
+# The result table is cut into parts by household; a batch rewrites the parts it changes.
+RESULT_PARTS = 64
+_GROUP = ["household_key", "category", "in_campaign"]
+_RESULT = ("household_key int, category string, in_campaign int, total_spend decimal(38,2), distinct_days long, "
+           "batch_id long, copy int, part int")
+
+
+def _stored_results(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame:
+    """The newest copy of every part, or the newest one older than batch ``before``."""
+    stored = spark.read.schema(_RESULT).parquet(sink)
+    stored = stored if before is None else stored.where(F.col("batch_id") < before)
+    newest = stored.groupBy("part").agg(F.max("batch_id").alias("batch_id"))
+    return stored.join(newest, ["part", "batch_id"])
+
+
+def _update_results(changes: DataFrame, batch_id: int, sink: str) -> None:
+    """Replace the changed groups in the result table.
+
+    Every part has room for two copies. The older one is overwritten, so an
+    interrupted write leaves the last good copy, and a repeated batch starts
+    from the same one again.
+    """
+    spark = changes.sparkSession
+    # Kept, as reading a batch twice would run its aggregation twice.
+    changes = changes.withColumn("part", F.pmod(F.hash("household_key"), F.lit(RESULT_PARTS))).persist()
+    stored = _stored_results(spark, sink, batch_id).join(changes.select("part").distinct(), "part", "left_semi")
+    copies = stored.groupBy("part").agg(F.first("copy").alias("_last"))
+    same = F.lit(True)
+    for c in _GROUP:
+        same = same & stored[c].eqNullSafe(changes[c])
+    columns = [*_GROUP, "total_spend", "distinct_days", "part"]
+    merged = stored.join(changes, same, "left_anti").select(columns).union(changes.select(columns))
+    (
+        merged.join(copies, "part", "left")
+        .select(*columns[:-1], F.lit(batch_id).cast("long").alias("batch_id"),
+                (1 - F.coalesce("_last", F.lit(1))).alias("copy"), "part")
+        .repartition("part")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("copy", "part").parquet(sink)
+    )
+    changes.unpersist()
 
 
 def start_exposure_spend(
@@ -70,47 +106,34 @@ def start_exposure_spend(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep spend per household, category, period and day up to date as lines arrive.
+    """Keep spend per household, category and period up to date as lines arrive.
 
     Each arriving line is cleaned, flagged against the household's campaign
-    windows and given its product category (both static lookups, broadcast
-    when proven small). Spend per ``(household, category, period, day)`` is
-    kept in Spark's state store; every micro-batch writes the groups it
-    changed to ``<sink>/updates/batch_id=<n>``, replacing that folder, so a
-    replayed batch rewrites the same rows. :func:`read_exposure_spend` turns
-    the latest value of every group into the period-spend table.
+    windows and given its product category. Totals and shopping days of every
+    group are kept in Spark's state store; every micro-batch replaces the
+    groups it changed in the result table at ``sink``, which
+    :func:`read_exposure_spend` reads. Late lines change their groups like any other.
     """
     lines = silver_transactions(raw_line_stream(spark, source, max_files_per_trigger))
-    flagged = flag_exposure(lines, windows)
     categories = products.select("product_id", F.col("commodity_desc").alias("category"))
-    daily = (
-        salted_join(flagged, categories, ["product_id"], "inner")
-        .groupBy("household_key", "category", "in_campaign", "day")
-        .agg(F.sum("sales_value").alias("spend"))
+    totals = (
+        salted_join(flag_exposure(lines, windows), categories, ["product_id"], "inner")
+        .groupBy(*_GROUP)
+        # A group has at most as many days as the calendar.
+        .agg(F.sum("sales_value").cast(SPEND).alias("total_spend"),
+             F.size(F.collect_set("day")).cast("long").alias("distinct_days"))
     )
-    updates = _updates_path(sink)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(posixpath.join(updates, f"batch_id={batch_id}"))
-
+    # The table exists from the start, also if no line ever arrives.
+    spark.createDataFrame([], _RESULT).write.mode("append").partitionBy("copy", "part").parquet(sink)
     writer = (
-        daily.writeStream.outputMode("update")
+        totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
+        .foreachBatch(lambda changes, batch_id: _update_results(changes, batch_id, sink))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def read_exposure_spend(spark: SparkSession, sink: str) -> DataFrame:
-    """The period-spend table from the update log: latest value per group, then per period.
-
-    Columns: household_key, category, in_campaign, total_spend, distinct_days.
-    """
-    log = spark.read.parquet(_updates_path(sink))
-    keys = ["household_key", "category", "in_campaign", "day"]
-    latest = log.groupBy(*keys).agg(F.max_by("spend", "batch_id").alias("spend"))
-    return latest.groupBy("household_key", "category", "in_campaign").agg(
-        F.sum("spend").cast(SPEND).alias("total_spend"),
-        F.count("day").alias("distinct_days"),
-    )
+    """The period-spend table: household_key, category, in_campaign, total_spend, distinct_days."""
+    return _stored_results(spark, sink).select(*_GROUP, "total_spend", "distinct_days")
