@@ -9,7 +9,7 @@ can, and key checks pre-aggregate to distinct keys before any join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -240,6 +240,37 @@ def dq_distinct_events(df: DataFrame, table: str, key: str, source: DataFrame) -
     return _row(agg, table, "distinct_events", key, F.col("_o"), F.col("_e"), F.col("_o") == F.col("_e"))
 
 
+def failing_rows(check: str, columns: Sequence[str], fails: Callable[[Column], Column]) -> tuple[str, str, Column]:
+    """A check for :func:`dq_rows`: rows in which any of ``columns`` fails; an unknown outcome never counts."""
+    any_fails = F.lit(False)
+    for c in columns:
+        any_fails = any_fails | F.coalesce(fails(F.col(c)), F.lit(False))
+    return check, ", ".join(columns), any_fails
+
+
+def dq_rows(df: DataFrame, table: str, checks: Sequence[tuple[str, str, Column]],
+            totals: Sequence[tuple[str, str, Column, Column]] = (), others: DataFrame | None = None) -> DataFrame:
+    """Many checks of one table from a single pass over it.
+
+    ``checks`` name what they count: rows that meet a condition, none of which
+    may exist. ``totals`` are ``(check, columns, total, expected)``: an
+    aggregate of the table that must equal ``expected``, a column of
+    ``others``, which is one row of figures from elsewhere, or a literal.
+    Observed and expected values are decimals.
+    """
+    measures = [F.count_if(fails) for _, _, fails in checks] + [total for _, _, total, _ in totals]
+    agg = df.agg(*[measure.cast(SPEND).alias(f"_m{i}") for i, measure in enumerate(measures)])
+    agg = agg if others is None else agg.crossJoin(others)
+    named = [(check, columns, F.lit(0)) for check, columns, _ in checks] + [
+        (check, columns, expected) for check, columns, _, expected in totals]
+    return agg.select(F.inline(F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), F.lit(columns).alias("columns"),
+                 F.col(f"_m{i}").alias("observed"), expected.cast(SPEND).alias("expected"),
+                 _status(F.col(f"_m{i}").eqNullSafe(expected.cast(SPEND))).alias("status"))
+        for i, (check, columns, expected) in enumerate(named)
+    ])))
+
+
 def as_report(check: DataFrame, layer: str) -> DataFrame:
     """A check's rows in the common suite report shape (counts and sums as decimal)."""
     return check.select(

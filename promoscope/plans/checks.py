@@ -11,6 +11,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promoscope.functions.constants import MIN_LIFT_DAYS, NO_PROMOTION_CODE
+from promoscope.functions.joins import salted_join
 from promoscope.operators import quality as Q
 from promoscope.plans.model import Gold, Silver
 
@@ -71,18 +73,26 @@ def silver_suite(silver: Silver | dict[str, DataFrame], expected_unknown_mailers
         for column, parent in rules.foreign_keys:
             checks.append(Q.dq_foreign_key(df, name, [column], tables[parent]))
     causal = tables["causal_data"]
-    checks.append(Q.dq_flag_consistency(causal, "causal_data", "mailer", "is_unknown_mailer_code"))
-    checks.append(Q.dq_expected_count(causal, "causal_data", "is_unknown_mailer_code",
-                                      F.col("is_unknown_mailer_code") == 1, expected_unknown_mailers))
+    unknown = F.col("is_unknown_mailer_code") == 1
+    checks.append(Q.dq_rows(
+        causal, "causal_data",
+        [("flag_consistency", "mailer, is_unknown_mailer_code", (F.col("mailer") == NO_PROMOTION_CODE) != unknown)],
+        [("expected_count", "is_unknown_mailer_code", F.count_if(unknown), F.lit(expected_unknown_mailers))]))
     checks.append(Q.dq_join_safety(causal, "causal_data", ["product_id", "store_id", "week_no"]))
     return Q.union_reports([Q.as_report(c, "silver") for c in checks])
 
 
 def gold_suite(gold: Gold) -> DataFrame:
     """The gold checks: row counts, sums, keys, foreign keys, lookups, minimums,
-    calendar coverage, sequence, cardinality bound and distinct events."""
+    calendar coverage, sequence, cardinality bound and distinct events.
+
+    All checks that count rows or compare totals of one table share one pass over it.
+    """
     s = gold.silver
     g = gold
+    rows, sales = F.count(F.lit(1)), F.sum("sales_value")
+    source_lines = s.transaction_data.agg(rows.alias("_rows"), sales.alias("_sales"))
+    source_promotions = s.causal_data.agg(rows.alias("_rows"))
     checks: list[DataFrame] = [
         Q.dq_row_count_match("dim_campaign", g.dim_campaign, s.campaign_desc),
         Q.dq_unique_key(g.dim_campaign, "dim_campaign", ["campaign_id"]),
@@ -99,19 +109,21 @@ def gold_suite(gold: Gold) -> DataFrame:
                                [(s.transaction_data, "day"), (s.campaign_desc, "end_day")]),
         Q.dq_sequence_gaps(g.calendar_seed, "calendar_seed", "day_number").drop("distinct_days"),
         Q.dq_unique_key(g.dim_date, "dim_date", ["day_number"]),
-        Q.dq_row_count_match("fact_transactions", g.fact_transactions, s.transaction_data),
-        Q.dq_sum_match("fact_transactions", g.fact_transactions, s.transaction_data, "sales_value"),
         Q.dq_foreign_key(g.fact_transactions, "fact_transactions", ["household_key"], g.dim_household),
         Q.dq_foreign_key(g.fact_transactions, "fact_transactions", ["product_id"], g.dim_product),
         Q.dq_foreign_key(g.fact_transactions, "fact_transactions", ["store_id"], g.dim_store),
         Q.dq_foreign_key(g.fact_transactions, "fact_transactions", ["day_number"], g.dim_date),
-        Q.dq_any_null(g.fact_transactions, "fact_transactions", ["household_key", "product_id", "store_id", "day_number"]),
-        Q.dq_min_value(g.fact_transactions, "fact_transactions", ["sales_value", "quantity"], 0),
-        Q.dq_any_null(g.fact_transactions, "fact_transactions", ["sales_value", "quantity"]),
-        Q.dq_min_value(g.fact_campaign_lift, "fact_campaign_lift", ["baseline_days", "campaign_days"], 5),
-        Q.dq_min_value(g.fact_campaign_lift, "fact_campaign_lift", ["baseline_spend", "campaign_spend"], 0),
-        Q.dq_any_null(g.fact_campaign_lift, "fact_campaign_lift",
-                      ["baseline_spend", "campaign_spend", "baseline_spend_per_day", "campaign_spend_per_day"]),
+        Q.dq_rows(g.fact_transactions, "fact_transactions", [
+            Q.failing_rows("not_null", ["household_key", "product_id", "store_id", "day_number"], F.isnull),
+            Q.failing_rows("not_null", ["sales_value", "quantity"], F.isnull),
+            Q.failing_rows("min_value", ["sales_value", "quantity"], lambda value: value < 0),
+        ], [("row_count_match", "", rows, F.col("_rows")), ("sum_match", "sales_value", sales, F.col("_sales"))], source_lines),
+        Q.dq_rows(g.fact_campaign_lift, "fact_campaign_lift", [
+            Q.failing_rows("min_value", ["baseline_days", "campaign_days"], lambda value: value < MIN_LIFT_DAYS),
+            Q.failing_rows("min_value", ["baseline_spend", "campaign_spend"], lambda value: value < 0),
+            Q.failing_rows("not_null", ["baseline_spend", "campaign_spend", "baseline_spend_per_day",
+                                        "campaign_spend_per_day"], F.isnull),
+        ]),
         Q.dq_unique_key(g.fact_campaign_lift, "fact_campaign_lift", ["household_key", "category"]),
         Q.dq_cardinality_bound(g.fact_campaign_lift, "fact_campaign_lift",
                                lift_source_pairs(s), ["household_key", "category"]),
@@ -122,8 +134,9 @@ def gold_suite(gold: Gold) -> DataFrame:
         Q.dq_foreign_key(g.fact_coupon_redemption, "fact_coupon_redemption", ["household_key"], g.dim_household),
         Q.dq_foreign_key(g.fact_coupon_redemption, "fact_coupon_redemption", ["day_number"], g.dim_date),
         Q.dq_foreign_key(g.fact_coupon_redemption, "fact_coupon_redemption", ["product_id"], g.dim_product),
-        Q.dq_row_count_match("fact_store_promotion", g.fact_store_promotion, s.causal_data),
-        Q.dq_lookup_resolved(g.fact_store_promotion, "fact_store_promotion", ["week_start_date", "week_end_date"]),
+        Q.dq_rows(g.fact_store_promotion, "fact_store_promotion",
+                  [Q.failing_rows("lookup_resolved", ["week_start_date", "week_end_date"], F.isnull)],
+                  [("row_count_match", "", rows, F.col("_rows"))], source_promotions),
         Q.dq_unique_key(g.fact_store_promotion, "fact_store_promotion", ["product_id", "store_id", "week_no"]),
         Q.dq_foreign_key(g.fact_store_promotion, "fact_store_promotion", ["product_id"], g.dim_product),
         Q.dq_foreign_key(g.fact_store_promotion, "fact_store_promotion", ["store_id"], g.dim_store),
@@ -172,4 +185,5 @@ def lift_source_pairs(silver: Silver) -> DataFrame:
     """Household-commodity pairs of lines with a known product (NULL commodity is a value)."""
     lines = silver.transaction_data.select("household_key", "product_id").distinct()
     products = silver.product.select("product_id", F.col("commodity_desc").alias("category"))
-    return lines.join(products, "product_id", "inner").select("household_key", "category")
+    # Nearly every household buys the staple products.
+    return salted_join(lines, products, ["product_id"]).select("household_key", "category")

@@ -394,15 +394,15 @@ def _stored_silver(spark: SparkSession, raw_dir: str) -> tuple[Silver, str]:
 
 
 def _stored_gold(spark: SparkSession, raw_dir: str) -> Gold:
-    """Gold over stored silver tables, with the lift fact stored too.
+    """Gold over stored silver tables, with the lift fact and the stores stored too.
 
     The suites run dozens of checks over the same tables; storing them once
     in the shared folder keeps each check a pruned scan of a typed table.
     """
     silver, folder = _stored_silver(spark, raw_dir)
     gold = Gold(spark, silver)
-    gold.__dict__["fact_campaign_lift"] = write_and_read(
-        spark, gold.fact_campaign_lift, posixpath.join(folder, "fact_campaign_lift"))
+    for name in ("fact_campaign_lift", "dim_store"):
+        gold.__dict__[name] = write_and_read(spark, getattr(gold, name), posixpath.join(folder, name))
     return gold
 
 

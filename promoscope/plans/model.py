@@ -71,18 +71,17 @@ class Silver:
         return cleanse.silver_transactions(self.raw["transaction_data"])
 
     def stored(self, spark: SparkSession, folder: str) -> "Silver":
-        """The same model with its two large tables written once as Parquet below ``folder``.
+        """The same model with its two large tables, and the demographics completed from them, written below ``folder``.
 
         Use this before running many checks over the silver layer: every check
         then scans stored, typed and columnar sales lines and promotions,
         reading only the columns it needs, instead of re-parsing the raw
         feeds; the written tables also cut the lineage, so a lost executor
-        costs a re-read, not a re-parse. Tables derived from them, such as the
-        completed demographics, are rebuilt from the stored copies.
+        costs a re-read, not a re-parse.
         """
         stored = Silver(self.raw)
-        for name in ("transaction_data", "causal_data"):
-            stored.__dict__[name] = write_and_read(spark, getattr(self, name), posixpath.join(folder, name))
+        for name in ("transaction_data", "causal_data", "hh_demographic"):
+            stored.__dict__[name] = write_and_read(spark, getattr(stored, name), posixpath.join(folder, name))
         return stored
 
     def tables(self) -> dict[str, DataFrame]:

@@ -108,3 +108,17 @@ def test_fused_key_and_not_null_matches_separate_checks(spark, odd_dir):
     assert fused["not_null"] == (separate_null.observed, separate_null.status)
     assert fused["unique_key"] == (separate_key.observed, separate_key.status)
     assert fused["not_null"][0] > 0
+
+
+def test_row_checks_in_one_pass_match_separate_ones(spark):
+    df = spark.createDataFrame([(1, -1), (None, 2), (3, None), (None, None)], "a int, b int")
+    expected = spark.createDataFrame([(4, 5)], "n int, total int")
+    rows = Q.dq_rows(df, "t", [
+        Q.failing_rows("not_null", ["a", "b"], F.isnull), Q.failing_rows("min_value", ["a", "b"], lambda v: v < 0),
+        Q.failing_rows("min_value", ["a"], lambda v: v < 0),
+    ], [("row_count_match", "", F.count("*"), F.col("n")), ("sum_match", "b", F.sum("b"), F.col("total"))], expected).collect()
+    assert [(r.check_name, r.columns, int(r.observed), int(r.expected), r.status) for r in rows] == [
+        ("not_null", "a, b", 3, 0, "FAIL"), ("min_value", "a, b", 1, 0, "FAIL"), ("min_value", "a", 0, 0, "PASS"),
+        ("row_count_match", "", 4, 4, "PASS"), ("sum_match", "b", 1, 5, "FAIL")]
+    assert rows[0].observed == Q.dq_any_null(df, "t", ["a", "b"]).collect()[0].observed
+    assert rows[1].observed == Q.dq_min_value(df, "t", ["a", "b"], 0).collect()[0].observed
