@@ -1,12 +1,15 @@
 """Mixing sources to target weights with whole numbers of equal blocks.
 
-Documents are dealt over shards. In each shard the sources get blocks of
-equally many words by the Sainte-Laguë method; a source's blocks are then taken
-in a row, from a random block on, out of its documents in random order.
+The sources get blocks of equally many words by the Sainte-Laguë method; a
+source's blocks are then taken in a row, from a random block on, out of its
+documents in random order. Shards of documents only divide the work: a row of
+blocks goes on from one shard to the next, so nothing is rounded within a shard.
 """
 
 from __future__ import annotations
 
+import math
+import random
 import re
 from collections.abc import Mapping
 from itertools import islice
@@ -73,6 +76,7 @@ def mix(documents: DataFrame, weights: Mapping[str | None, float] | None = None,
     ``weights`` gives each source its weight; without it, sources in order of
     their names (a null name last) weigh 5, 2, 1, 5, 2, 1 and so on. The table
     of sources is small, as somebody has to weigh it, and is handled whole.
+    A source's last block is short where a whole one would exceed ``most_repeats``.
 
     Adds ``size`` (words; 0 for a null text), ``source_size``, ``target``
     (words to take from the source), ``taken`` (words taken, repeats counted)
@@ -92,45 +96,42 @@ def mix(documents: DataFrame, weights: Mapping[str | None, float] | None = None,
     names = sorted(sizes, key=lambda name: (name is None, (name or "").encode()))
     weights = weights or {name: (5, 2, 1)[i % 3] for i, name in enumerate(names)}
     targets = share_out(sizes, weights, most_repeats)
+    votes = np.array([targets[name] for name in names])
+    most = np.array([math.ceil(most_repeats * sizes[name] / block_words) for name in names], np.int64)
+    blocks = sainte_lague(votes, round(votes.sum() / block_words), most)
+    draw, rows = random.Random(seed), []
+    for i, name in enumerate(names):
+        words = sizes[name]
+        wanted = min(int(blocks[i]) * block_words, int(most_repeats * words))
+        first = draw.randrange(max(1, -(-words // block_words))) * block_words
+        rows.append((i, name, words, float(targets[name]), *divmod(wanted, max(1, words)), first))
     plan = F.broadcast(documents.sparkSession.createDataFrame(
-        [(i, name, sizes[name], float(targets[name])) for i, name in enumerate(names)],
-        "_number int, _name string, source_size long, target double"))
+        rows, "_number int, _name string, source_size long, target double, _rounds int, _rest long, _first long"))
     shards = min(_CELLS, max(1, -(-sum(sizes.values()) // shard_words)))
 
-    def with_quotas(sources: pd.DataFrame) -> pd.DataFrame:
-        sources = sources.sort_values("_number", ignore_index=True)
-        words = sources["_words"].to_numpy()
-        votes = sources["target"].to_numpy() * words / np.maximum(sources["source_size"].to_numpy(), 1)
-        most = np.floor(most_repeats * words / block_words).astype(np.int64)
-        blocks = sainte_lague(votes, round(votes.sum() / block_words), most)
-        return sources[["_shard", "_number", "_words"]].assign(_blocks=blocks)
-
+    # A source's documents stand in one ring, shard after shard and in random order; its blocks are consecutive
+    # words of the ring. Where a shard begins comes from the sums of the shards, at most _CELLS for a source.
     named = F.col("_source").eqNullSafe(F.col("_name"))
-    quotas = (
-        cells.withColumn("_shard", F.pmod("_cell", F.lit(shards)))
-        .groupBy("_source", "_shard").agg(F.sum("_words").alias("_words"))
-        .join(plan, named)
-        .groupBy("_shard").applyInPandas(with_quotas, "_shard long, _number int, _words long, _blocks long")
+    before = Window.partitionBy("_number").orderBy("_shard")
+    starts = (
+        cells.join(plan, named)
+        .groupBy("_number", F.pmod("_cell", F.lit(shards)).alias("_shard")).agg(F.sum("_words").alias("_words"))
+        .select("_number", "_shard", (F.sum("_words").over(before) - F.col("_words")).alias("_start"))
     )
-    # A source's documents stand in a ring, in random order; its blocks are consecutive words of the ring.
     ring = Window.partitionBy("_shard", "_number").orderBy("_order", id_col, "size")
     begin, end = F.col("_end") - F.col("size"), F.col("_end")
-    words, wanted = F.col("_words"), F.col("_blocks") * block_words
-    first = F.pmod(F.xxhash64(F.lit(seed), "_shard", "_number"), F.greatest(F.ceil(words / block_words), F.lit(1))) * block_words
     last = F.col("_first") + F.col("_rest")
 
     def part(low: Column, high: Column) -> Column:
         return F.struct((F.greatest(low, begin) - begin).alias("first"), (F.least(high, end) - begin).alias("last"))
 
     whole = F.array_repeat(F.struct(F.lit(0).cast("long").alias("first"), F.col("size").alias("last")), F.col("_rounds"))
-    parts = F.concat(whole, F.array(part(F.col("_first"), last), part(F.lit(0).cast("long"), last - words)))
+    parts = F.concat(whole, F.array(part(F.col("_first"), last), part(F.lit(0).cast("long"), last - F.col("source_size"))))
     return (
         sized.join(plan, named).withColumn("_shard", F.pmod(cell, F.lit(shards)))
         .withColumn("_end", F.sum("size").over(ring))
-        .join(quotas, ["_shard", "_number"])
-        .withColumn("_first", first)
-        .withColumn("_rounds", F.when(words > 0, F.floor(wanted / words)).otherwise(0).cast("int"))
-        .withColumn("_rest", F.when(words > 0, wanted - F.col("_rounds") * words).otherwise(0))
+        .join(starts, ["_shard", "_number"])
+        .withColumn("_end", F.col("_start") + F.col("_end"))
         .select(*others, "size", "source_size", "target",
                 F.filter(parts, lambda part: part["last"] > part["first"]).alias("parts"))
         .withColumn("taken", F.aggregate("parts", F.lit(0).cast("long"),

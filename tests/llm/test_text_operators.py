@@ -81,6 +81,23 @@ def test_mix_meets_targets_and_never_takes_a_document_four_times(documents, no_d
     assert mixing.mix(no_documents).count() == 0
 
 
+@pytest.mark.parametrize("weight", [0.001, 0.003, 0.007, 1.0])
+def test_small_sources_of_short_texts_meet_their_targets_on_many_shards(spark, weight):
+    # Made-up texts: 60 of ten words beside 2000 of a hundred, in about 400 shards.
+    is_small = F.col("id") < 60
+    texts = spark.range(2060).select(
+        F.col("id").alias("doc_id"), F.when(is_small, "small").otherwise("large").alias("source"),
+        F.when(is_small, "w " * 10).otherwise("w " * 100).alias("text"))
+    found = mixing.mix(texts, {"small": weight, "large": 1.0}, shard_words=500).collect()
+    assert len(found) == 2060 and all(row.taken <= 3 * row["size"] for row in found)
+    for source in ("small", "large"):
+        rows = [row for row in found if row.source == source]
+        assert abs(sum(row.taken for row in rows) - rows[0].target) <= 32
+        # Whole texts of a source are taken equally often, or some once more.
+        whole = {row.taken // row["size"] for row in rows if row.taken % row["size"] == 0}
+        assert max(whole) - min(whole) <= 1
+
+
 def test_mixed_texts_hold_the_words_taken(documents):
     planned = dict(mixing.mix(documents).select("doc_id", "taken").collect())
     held = Counter()
