@@ -50,15 +50,17 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def drop_staged(spark: SparkSession) -> None:
-    """Remove the folders that :func:`stage` made in this process.
+def drop_staged(spark: SparkSession, *tables: DataFrame) -> None:
+    """Remove the folders that :func:`stage` made in this process, or only those of the given staged tables.
 
     Call it once the results that read them are written.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    while _STAGED:
-        path = jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
+    folders = {posixpath.basename(posixpath.dirname(file)) for table in tables for file in table.inputFiles()}
+    for staged in [path for path in _STAGED if not tables or posixpath.basename(path) in folders]:
+        _STAGED.remove(staged)
+        path = jvm.org.apache.hadoop.fs.Path(staged)
         path.getFileSystem(conf).delete(path, True)
 
 
