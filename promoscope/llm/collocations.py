@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from promoscope.llm.text_hashing import TextBlock, mix, span_hashes, text_blocks
-from promoscope.sources.warehouse import stage
+from promoscope.sources.warehouse import drop_staged, stage
 
 # Words that a task counts at a time.
 _MOST_WORDS = 2_000_000
@@ -79,27 +79,18 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """Consecutive words of many texts: keys, piece numbers, and where each stands in the lower-case ``data``.
+    """Consecutive words of many texts: their keys, their languages' keys and the numbers of the pieces that hold them.
 
     Equal words of two languages have two keys.
     """
 
     keys: np.ndarray
+    langs: np.ndarray
     pieces: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    texts: np.ndarray
-    lang_keys: np.ndarray
-    data: bytes
-    langs: list[str]
 
-    def phrase(self, at: int, length: int) -> str:
-        """The phrase of ``length`` words from word number ``at`` on."""
-        return b" ".join(self.data[self.starts[i]:self.ends[i]] for i in range(at, at + length)).decode()
 
-
-def _block_words(block: TextBlock, lang_keys: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Keys, piece numbers, begins, ends, texts and language keys of a block's words."""
+def _block_words(block: TextBlock, langs: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray]:
+    """A block's words, and where each begins and ends; ``langs`` holds the key of each text's language."""
     data = _FOLD[block.data]
     between = _BETWEEN[data]
     edge = np.ones(len(data) + 1, bool)
@@ -109,34 +100,32 @@ def _block_words(block: TextBlock, lang_keys: np.ndarray) -> tuple[np.ndarray, .
     words = ~between[edges[:-1]]
     starts, ends = edges[:-1][words], edges[1:][words]
     texts = np.searchsorted(block.bounds, starts, "right") - 1
-    return (_joined(lang_keys[texts], span_hashes(_VALUES[data], starts, ends)), np.cumsum(_BREAK[data])[starts] + texts,
-            starts, ends, texts, lang_keys[texts])
+    langs = langs[texts]
+    return Words(_joined(langs, span_hashes(_VALUES[data], starts, ends)), langs, np.cumsum(_BREAK[data])[starts] + texts), starts, ends
 
 
 def _word_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
-    """The words of all texts, some two million at a time; a text is never divided."""
-    found: list[tuple] = []
-    data, langs, sizes = [], [], np.zeros(3, np.int64)  # pieces, bytes and words so far
+    """The words of all texts, some two million at a time, so that few phrases are counted in two groups."""
+    found, pieces, size = [], 0, 0
 
     def group() -> Words:
-        columns = [np.concatenate(column) for column in zip(*found)]
-        words = Words(*columns, b"".join(data), list(langs))
-        found.clear(), data.clear(), langs.clear()
-        sizes[:] = 0
-        return words
+        columns = [np.concatenate([getattr(words, name) for words in found]) for name in ("keys", "langs", "pieces")]
+        found.clear()
+        return Words(*columns)
 
     for batch in batches:
-        keys, names = batch.column("lang_key").to_numpy().view(np.uint64), batch.column("lang").to_pylist()
-        done = 0
+        langs, done = batch.column("lang_key").to_numpy().view(np.uint64), 0
         for block in text_blocks(batch.column("text")):
-            word, piece, start, end, text, lang = _block_words(block, keys[done:done + len(block)])
-            found.append((word, piece + sizes[0], start + sizes[1], end + sizes[1], text + len(langs), lang))
-            data.append(_FOLD[block.data].tobytes())
-            langs += names[done:done + len(block)]
-            sizes += [np.count_nonzero(_BREAK[block.data]) + len(block), len(block.data), len(word)]
+            words = _block_words(block, langs[done:done + len(block)])[0]
             done += len(block)
-            if sizes[2] >= _MOST_WORDS:
+            if len(words.keys):
+                words.pieces += pieces + 1
+                pieces = int(words.pieces[-1])
+                found.append(words)
+                size += len(words.keys)
+            if size >= _MOST_WORDS:
                 yield group()
+                size = 0
     if found:
         yield group()
 
@@ -175,7 +164,7 @@ def _count(count_words: bool, filters: list[tuple[Broadcast | None, Broadcast |
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _word_groups(batches):
-            for length, keys in enumerate((words.lang_keys, words.keys) if count_words else ()):
+            for length, keys in enumerate((words.langs, words.keys) if count_words else ()):
                 at, n = _distinct(keys)
                 yield rows(length, keys[at], n)
             for (now, before), (length, keys, parts, whole) in zip(filters, _phrases(words, len(filters) + 1)):
@@ -195,41 +184,37 @@ def _count(count_words: bool, filters: list[tuple[Broadcast | None, Broadcast |
 def _describe(frequent: Broadcast, most_words: int) -> Callable:
     """Text and parts of the phrases that a filter knows: all but the last word, the last, the first, all but the first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in _word_groups(batches):
-            for length, keys, parts, whole in _phrases(words, most_words):
-                at = np.flatnonzero(whole & frequent.value.knows(keys))
-                at = at[_distinct(keys[at])[0]]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(at), length, np.int32)),
-                    *(pa.array(k.view(np.int64)) for k in (keys[at], parts[at], words.keys[at + length - 1], words.keys[at], parts[at + 1])),
-                    pa.array([words.langs[i] for i in words.texts[at].tolist()], pa.string()),
-                    pa.array([words.phrase(i, length) for i in at.tolist()], pa.string()),
-                ], ["length", "key", "head", "last", "first", "rest", "lang", "phrase"])
+        for batch in batches:
+            langs, done = batch.column("lang_key").to_numpy().view(np.uint64), 0
+            for block in text_blocks(batch.column("text")):
+                words, starts, ends = _block_words(block, langs[done:done + len(block)])
+                done += len(block)
+                data = _FOLD[block.data].tobytes()
+                for length, keys, parts, whole in _phrases(words, most_words):
+                    at = np.flatnonzero(whole & frequent.value.knows(keys))
+                    at = at[_distinct(keys[at])[0]]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.full(len(at), length, np.int32)),
+                        *(pa.array(k.view(np.int64)) for k in (
+                            keys[at], parts[at], words.keys[at + length - 1], words.keys[at], parts[at + 1], words.langs[at])),
+                        pa.array([b" ".join(data[starts[j]:ends[j]] for j in range(i, i + length)).decode() for i in at.tolist()],
+                                 pa.string()),
+                    ], ["length", "key", "head", "last", "first", "rest", "lang_key", "phrase"])
     return run
 
 
-def _union(tables: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, tables)
-
-
-def _total(counts: list[DataFrame], length: Column) -> DataFrame:
-    return _union(counts).where(length).groupBy("length", "key").agg(F.sum("n").alias("n"))
-
-
 def phrase_counts(texts: DataFrame, most_words: int = 3, least: int = 10, shards: int = 2, filter_slots: int = 1 << 20) -> DataFrame:
     """Exact counts of all phrases of up to ``most_words`` words that occur ``least`` times or more in a language.
 
-    ``texts`` has the columns ``lang``, ``lang_key`` and ``text``. Returns
+    ``texts`` has the columns ``lang_key`` (a hash) and ``text``. Returns
     ``length``, ``key`` (a 64-bit hash) and ``n``; at length 0 stand all words
     of a language, by its ``lang_key``. ``filter_slots``, a power of
     two, sizes the filters of frequent phrases that tasks get: with one too
     small for the corpus more rare phrases are counted, but no result changes.
     """
-    context = texts.sparkSession.sparkContext
+    spark = texts.sparkSession
     shard_of = F.pmod(F.xxhash64("text"), F.lit(shards))
-    length = F.col("length")
-    counts: list[DataFrame] = []
-    frequent: dict[int, DataFrame] = {}
+    totals: dict[int, DataFrame] = {}
     # filters[i] knows the frequent phrases of i + 1 words found so far. A shard is read again when they have changed.
     filters: list[Broadcast | None] = [None] * (most_words - 1)
     read_with: list[list[Broadcast | None] | None] = [None] * shards
@@ -242,16 +227,22 @@ def phrase_counts(texts: DataFrame, most_words: int = 3, least: int = 10, shards
         todo = [(now, None) if before is None else (now if now is not old else None, old)
                 for now, old in zip(filters, before or filters)]
         read_with[shard] = list(filters)
-        counts.append(stage(texts.where(shard_of == shard).mapInArrow(_count(before is None, todo), "length int, key long, n long"),
-                            "phrase-counts"))
-        for words in range(1, most_words):
-            if before is None if words == 1 else todo[words - 2][0] is not None:
-                frequent[words] = stage(_total(counts, length == words).where(F.col("n") >= least), "frequent-phrases")
-                found = KeyFilter.of(frequent[words], filter_slots)
-                if filters[words - 1] is None or not np.array_equal(found.bits, filters[words - 1].value.bits):
-                    filters[words - 1] = context.broadcast(found)
-    longest = _total(counts, length == most_words).where(F.col("n") >= least)
-    return _union([_total(counts, length == 0), stage(longest, "frequent-phrases"), *frequent.values()])
+        new = stage(texts.where(shard_of == shard).mapInArrow(_count(before is None, todo), "length int, key long, n long"),
+                    "phrase-counts")
+        # What was counted now joins the totals, whose former files then go.
+        for length in [0, 1] * (before is None) + [i for i, (now, _) in enumerate(todo, 2) if now is not None]:
+            old, more = totals.get(length), new.where(F.col("length") == length).select("key", "n")
+            totals[length] = stage((old.union(more) if old else more).groupBy("key").agg(F.sum("n").alias("n")), "phrase-totals")
+            if old:
+                drop_staged(spark, old)
+            if 0 < length < most_words:
+                found = KeyFilter.of(totals[length].where(F.col("n") >= least), filter_slots)
+                if filters[length - 1] is None or not np.array_equal(found.bits, filters[length - 1].value.bits):
+                    filters[length - 1] = spark.sparkContext.broadcast(found)
+        drop_staged(spark, new)
+    frequent = [total.where(F.col("n") >= (least if length else 1)).select(F.lit(length).alias("length"), "key", "n")
+                for length, total in totals.items()]
+    return stage(reduce(DataFrame.union, frequent), "frequent-phrases")
 
 
 def collocations(documents: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 10,
@@ -270,12 +261,12 @@ def collocations(documents: DataFrame, text_col: str = "text", lang_col: str = "
     text as empty; without phrases the result is empty.
     """
     lang = F.coalesce(F.col(lang_col), F.lit("und"))
-    texts = documents.select(lang.alias("lang"), F.xxhash64(lang).alias("lang_key"), F.col(text_col).alias("text")).where("text != ''")
+    texts = documents.select(F.xxhash64(lang).alias("lang_key"), F.col(text_col).alias("text")).where("text != ''")
     counts = phrase_counts(texts, 3, least, shards, filter_slots)
     phrases = counts.where("length > 1")
     known = documents.sparkSession.sparkContext.broadcast(KeyFilter.of(phrases, filter_slots))
     described = texts.mapInArrow(_describe(known, 3), """length int, key long, head long, last long, first long,
-        rest long, lang string, phrase string""").distinct()
+        rest long, lang_key long, phrase string""").distinct()
     found = stage(described.join(phrases.select("length", "key", F.col("n").alias("a")), ["length", "key"]), "phrases")
 
     words, parts = counts.where("length = 1"), counts.where("length > 0")
@@ -293,16 +284,17 @@ def collocations(documents: DataFrame, text_col: str = "text", lang_col: str = "
         .join(one_word["first"], "first").join(one_less["rest"], ["length", "rest"])
         .join(one_less["head"], ["length", "head"]).join(one_word["last"], "last")
         .withColumn("times", F.col("a").cast("decimal(16,0)"))
-        .withColumn("cut", F.least(*cuts)).select("lang", "key", "phrase", "a", "cut.l", "cut.r", "cut.score")
+        .withColumn("cut", F.least(*cuts)).select("lang_key", "key", "phrase", "a", "cut.l", "cut.r", "cut.score")
     )
     # The best of each part of a language first, so that no task ranks all phrases of a large one.
     order = [F.desc("score"), F.desc("a"), "phrase"]
-    part_rank = F.row_number().over(Window.partitionBy("lang", F.pmod("key", F.lit(64))).orderBy(*order))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")
-    totals = counts.where("length = 0").select(F.col("key").alias("lang_key"), "n")
+    part_rank = F.row_number().over(Window.partitionBy("lang_key", F.pmod("key", F.lit(64))).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy("lang_key").orderBy(*order)).cast("long")
+    langs = documents.select(lang.alias("lang"), F.xxhash64(lang).alias("lang_key")).distinct().join(
+        counts.where("length = 0").select(F.col("key").alias("lang_key"), "n"), "lang_key")
     return (
         scored.withColumn("rank", part_rank).where(F.col("rank") <= top).withColumn("rank", rank).where(F.col("rank") <= top)
-        .withColumn("lang_key", F.xxhash64("lang")).join(totals, "lang_key")
+        .join(langs, "lang_key")
         .select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
     )
 
