@@ -245,6 +245,23 @@ def phrase_counts(texts: DataFrame, most_words: int = 3, least: int = 10, shards
     return stage(reduce(DataFrame.union, frequent), "frequent-phrases")
 
 
+def _described(texts: DataFrame, phrases: DataFrame, filter_slots: int) -> DataFrame:
+    """The phrases with their text and the keys of their parts.
+
+    One occurrence of each is enough. An eighth of the texts has most of them,
+    so all texts are searched only for the others, which are rare.
+    """
+    found: list[DataFrame] = []
+    eighth = F.pmod(F.xxhash64("text", F.lit("eighth")), F.lit(8)) == 0
+    for part in (eighth, ~eighth):
+        left = phrases.join(found[0], ["length", "key"], "left_anti") if found else phrases
+        known = texts.sparkSession.sparkContext.broadcast(KeyFilter.of(left, filter_slots))
+        described = texts.where(part).mapInArrow(_describe(known, 3), """length int, key long, head long, last long, first long,
+            rest long, lang_key long, phrase string""").distinct()
+        found.append(stage(described.join(left, ["length", "key"]), "phrases"))
+    return found[0].union(found[1])
+
+
 def collocations(documents: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 10,
                  top: int = 2000, shards: int = 2, filter_slots: int = 1 << 20) -> DataFrame:
     """Each language's ``top`` phrases of two or three words by how much their parts belong together.
@@ -263,11 +280,7 @@ def collocations(documents: DataFrame, text_col: str = "text", lang_col: str = "
     lang = F.coalesce(F.col(lang_col), F.lit("und"))
     texts = documents.select(F.xxhash64(lang).alias("lang_key"), F.col(text_col).alias("text")).where("text != ''")
     counts = phrase_counts(texts, 3, least, shards, filter_slots)
-    phrases = counts.where("length > 1")
-    known = documents.sparkSession.sparkContext.broadcast(KeyFilter.of(phrases, filter_slots))
-    described = texts.mapInArrow(_describe(known, 3), """length int, key long, head long, last long, first long,
-        rest long, lang_key long, phrase string""").distinct()
-    found = stage(described.join(phrases.select("length", "key", F.col("n").alias("a")), ["length", "key"]), "phrases")
+    found = _described(texts, counts.where("length > 1").select("length", "key", F.col("n").alias("a")), filter_slots)
 
     words, parts = counts.where("length = 1"), counts.where("length > 0")
     one_word = {part: words.select(F.col("key").alias(part), F.col("n").alias(f"n_{part}")) for part in ("first", "last")}
