@@ -21,8 +21,11 @@ BOILERPLATE = (
     "all rights reserved", "privacy policy", "terms of use", "terms of service", "cookie policy", "use of cookies",
     "enable javascript", "lorem ipsum", "skip to content", "sign up for our newsletter", "click here to subscribe",
 )
-# A sentence ends in one of these, or in one of them and a closing quote or bracket.
-SENTENCE_END = r"""[.!?…:;。！？]['"’”»)\]]*[\x20\x09-\x0D]*$"""
+# A sentence ends in one of these, or in one of them and a closing quote or bracket. Among them are the marks of
+# Devanagari, Arabic, Urdu, Ethiopic, Armenian, Burmese and Khmer.
+SENTENCE_END = r"""[.!?…:;。！？｡।॥؟۔؛።፧։။៕។]['"’”»)\]」』]*[\x20\x09-\x0D]*$"""
+# Scripts that write sentences without a mark at their end.
+UNMARKED = r"[\p{IsThai}\p{IsLao}\p{IsTibetan}]"
 # Words that end in piled-up marks, as in "BUY!!" or "price$$$".
 PILED_MARKS = r"[!?#*$%&~=+]{2,}(?=[\x20\x09-\x0D]|$)"
 MENU_MARKS = r"[|•·»]"
@@ -73,7 +76,7 @@ def fails_line_rules(line: Column) -> Column:
     """Whether a line is no running text: no sentence end, a menu, piled-up marks or a stock phrase."""
     n_words = F.regexp_count(line, F.lit(WORD + "+"))
     return (
-        ~line.rlike(SENTENCE_END)
+        ~(line.rlike(SENTENCE_END) | line.rlike(UNMARKED))
         | (F.regexp_count(line, F.lit(MENU_MARKS)) * 5 > n_words)
         | (F.regexp_count(line, F.lit(PILED_MARKS)) * 4 > n_words)
         | F.lower(line).rlike("|".join(BOILERPLATE))

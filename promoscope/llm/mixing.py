@@ -1,15 +1,15 @@
 """Mixing sources to target weights with whole numbers of equal blocks.
 
-The sources get blocks of equally many words by the Sainte-Laguë method; a
-source's blocks are then taken in a row, from a random block on, out of its
-documents in random order. Shards of documents only divide the work: a row of
-blocks goes on from one shard to the next, so nothing is rounded within a shard.
+The sources get blocks of equally many words by the Sainte-Laguë method. Each
+source's documents lie in shards, as many as its size asks for, and its blocks
+are dealt to them as whole numbers in proportion to their words. A shard then
+takes its blocks in a row, from a random block on, out of its documents in
+random order. A small source is one shard, so it loses nothing to rounding.
 """
 
 from __future__ import annotations
 
 import math
-import random
 import re
 from collections.abc import Mapping
 from itertools import islice
@@ -25,6 +25,8 @@ from promoscope.sources.warehouse import stage
 WORD_RUN = r"[^\x20\x09-\x0D]+"
 # Hash cells from which shards are put together.
 _CELLS = 1 << 20
+# Tables of more sources than this are joined without a broadcast.
+_MOST_BROADCAST = 100_000
 
 
 def share_out(sizes: Mapping[str | None, int], weights: Mapping[str | None, float],
@@ -76,7 +78,8 @@ def mix(documents: DataFrame, weights: Mapping[str | None, float] | None = None,
     ``weights`` gives each source its weight; without it, sources in order of
     their names (a null name last) weigh 5, 2, 1, 5, 2, 1 and so on. The table
     of sources is small, as somebody has to weigh it, and is handled whole.
-    A source's last block is short where a whole one would exceed ``most_repeats``.
+    A shard's last block is short where a whole one would exceed ``most_repeats``.
+    Repeated rows count as documents of their own; an empty table stays empty.
 
     Adds ``size`` (words; 0 for a null text), ``source_size``, ``target``
     (words to take from the source), ``taken`` (words taken, repeats counted)
@@ -88,7 +91,7 @@ def mix(documents: DataFrame, weights: Mapping[str | None, float] | None = None,
     others = [c for c in documents.columns if c not in added]
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD_RUN)), F.lit(0)).cast("long")
     sized = documents.select(*others, size.alias("size"), F.col(source_col).alias("_source"),
-                             F.xxhash64(F.lit(seed), F.col(id_col)).alias("_order"))
+                             F.xxhash64(F.lit(seed), F.col(id_col)).alias("_order"), F.xxhash64(text_col).alias("_tie"))
     cell = F.pmod("_order", F.lit(_CELLS))
     cells = stage(sized.groupBy("_source", cell.alias("_cell")).agg(F.sum("size").alias("_words")), "cells")
 
@@ -99,26 +102,32 @@ def mix(documents: DataFrame, weights: Mapping[str | None, float] | None = None,
     votes = np.array([targets[name] for name in names])
     most = np.array([math.ceil(most_repeats * sizes[name] / block_words) for name in names], np.int64)
     blocks = sainte_lague(votes, round(votes.sum() / block_words), most)
-    draw, rows = random.Random(seed), []
-    for i, name in enumerate(names):
-        words = sizes[name]
-        wanted = min(int(blocks[i]) * block_words, int(most_repeats * words))
-        first = draw.randrange(max(1, -(-words // block_words))) * block_words
-        rows.append((i, name, words, float(targets[name]), *divmod(wanted, max(1, words)), first))
-    plan = F.broadcast(documents.sparkSession.createDataFrame(
-        rows, "_number int, _name string, source_size long, target double, _rounds int, _rest long, _first long"))
-    shards = min(_CELLS, max(1, -(-sum(sizes.values()) // shard_words)))
-
-    # A source's documents stand in one ring, shard after shard and in random order; its blocks are consecutive
-    # words of the ring. Where a shard begins comes from the sums of the shards, at most _CELLS for a source.
+    rows = [(i, name, sizes[name], float(targets[name]), int(blocks[i]), min(_CELLS, max(1, sizes[name] // shard_words)))
+            for i, name in enumerate(names)]
+    plan = documents.sparkSession.createDataFrame(
+        rows, "_number int, _name string, source_size long, target double, _blocks long, _shards int")
+    plan = F.broadcast(plan) if len(rows) <= _MOST_BROADCAST else plan
+
+    # Blocks are dealt along the source's words, shard after shard, so the shards' quotas add up to the source's blocks.
     named = F.col("_source").eqNullSafe(F.col("_name"))
-    before = Window.partitionBy("_number").orderBy("_shard")
-    starts = (
+    up_to = F.sum("_words").over(Window.partitionBy("_number").orderBy("_shard").rowsBetween(Window.unboundedPreceding, 0))
+
+    def dealt(words: Column) -> Column:
+        return F.round(F.col("_blocks") * (words / F.greatest("source_size", F.lit(1)))).cast("long")
+
+    words = F.greatest("_words", F.lit(1))
+    some_block = F.pmod(F.xxhash64(F.lit(seed), "_number", "_shard"), F.ceil(words / block_words))
+    quotas = (
         cells.join(plan, named)
-        .groupBy("_number", F.pmod("_cell", F.lit(shards)).alias("_shard")).agg(F.sum("_words").alias("_words"))
-        .select("_number", "_shard", (F.sum("_words").over(before) - F.col("_words")).alias("_start"))
+        .groupBy("_number", "_blocks", "source_size", F.pmod("_cell", F.col("_shards")).alias("_shard"))
+        .agg(F.sum("_words").alias("_words")).withColumn("_up_to", up_to)
+        .withColumn("_quota", dealt(F.col("_up_to")) - dealt(F.col("_up_to") - F.col("_words")))
+        .withColumn("_wanted", F.least(F.col("_quota") * block_words, F.floor(F.col("_words") * most_repeats)))
+        .select("_number", "_shard", "_words", F.floor(F.col("_wanted") / words).cast("int").alias("_rounds"),
+                (F.col("_wanted") % words).alias("_rest"), (some_block * block_words).alias("_first"))
     )
-    ring = Window.partitionBy("_shard", "_number").orderBy("_order", id_col, "size")
+    # A shard's documents stand in a ring. Its rows are counted one by one: equal ones have places of their own.
+    ring = Window.partitionBy("_shard", "_number").orderBy("_order", id_col, "size", "_tie").rowsBetween(Window.unboundedPreceding, 0)
     begin, end = F.col("_end") - F.col("size"), F.col("_end")
     last = F.col("_first") + F.col("_rest")
 
@@ -126,12 +135,11 @@ def mix(documents: DataFrame, weights: Mapping[str | None, float] | None = None,
         return F.struct((F.greatest(low, begin) - begin).alias("first"), (F.least(high, end) - begin).alias("last"))
 
     whole = F.array_repeat(F.struct(F.lit(0).cast("long").alias("first"), F.col("size").alias("last")), F.col("_rounds"))
-    parts = F.concat(whole, F.array(part(F.col("_first"), last), part(F.lit(0).cast("long"), last - F.col("source_size"))))
+    parts = F.concat(whole, F.array(part(F.col("_first"), last), part(F.lit(0).cast("long"), last - F.col("_words"))))
     return (
-        sized.join(plan, named).withColumn("_shard", F.pmod(cell, F.lit(shards)))
+        sized.join(plan.drop("_blocks"), named).withColumn("_shard", F.pmod(cell, F.col("_shards")))
         .withColumn("_end", F.sum("size").over(ring))
-        .join(starts, ["_shard", "_number"])
-        .withColumn("_end", F.col("_start") + F.col("_end"))
+        .join(quotas, ["_shard", "_number"])
         .select(*others, "size", "source_size", "target",
                 F.filter(parts, lambda part: part["last"] > part["first"]).alias("parts"))
         .withColumn("taken", F.aggregate("parts", F.lit(0).cast("long"),

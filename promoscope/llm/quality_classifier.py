@@ -156,8 +156,8 @@ def _sampled_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def train(documents: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          grade_col: str = "grade", most_ratings: int = 12_000) -> OrdinalModel:
-    """Fit the classifier to rated documents.
+          grade_col: str = "grade", most_ratings: int = 12_000) -> OrdinalModel | None:
+    """Fit the classifier to rated documents; None if no document is rated.
 
     ``ratings`` holds ids and whole-number grades from 0 up; rows with a null
     are left out. At most ``most_ratings`` of them are used, chosen by a hash
@@ -173,7 +173,7 @@ def train(documents: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text
         .mapInArrow(_sampled_features, "grade int, feature array<int>, value array<float>").toArrow().combine_chunks()
     )
     if not len(found):
-        raise ValueError("no rated document to learn from")
+        return None
     feature, value = (found.column(c).combine_chunks() for c in ("feature", "value"))
     sizes = np.diff(feature.offsets.to_numpy())
     return fit(np.repeat(np.arange(len(found)), sizes), feature.values.to_numpy().astype(np.int64),
@@ -209,12 +209,17 @@ def graded_documents(spark: SparkSession, sf_dir: str, documents: DataFrame | No
 
     A document is kept when the top grade, good and not toxic, has a
     probability of ``least_probability`` or more. Columns of ``documents``
-    that are named like the new ones are replaced.
+    that are named like the new ones are replaced. Without any rated document
+    there is nothing to judge by: grades are null and all documents are kept.
+    An empty table stays empty.
     """
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet") if documents is None else documents
     model = train(documents, grades_from_labels(spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    judged = documents.withColumn("_judgement", judge(model, F.col("text")))
     names = [c for c in documents.columns if c not in ("expected_grade", "top_probability", "kept")]
+    if model is None:
+        unknown = F.lit(None).cast("double")
+        return documents.select(*names, unknown.alias("expected_grade"), unknown.alias("top_probability"), F.lit(True).alias("kept"))
+    judged = documents.withColumn("_judgement", judge(model, F.col("text")))
     return judged.select(*names, "_judgement.*",
                          (F.col("_judgement.top_probability") >= least_probability).alias("kept"))
 

@@ -14,6 +14,9 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from promoscope.llm import fingerprints, line_cleaning, mixing, quality_classifier, sentencepiece_spans
+from promoscope.llm.line_cleaning import clean_lines
+from promoscope.llm.mixing import mix
+from promoscope.llm.quality_classifier import train
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -198,3 +201,30 @@ def test_likeness_of_empty_and_equal_texts():
     a, b = prints(["", "some words of a text that is long enough"])
     pairs = (pa.array([a, a, b, None]), pa.array([a, b, b, b]))
     assert next(fingerprints._likeness(iter([pairs]))).to_pylist() == [1.0, 0.0, 1.0, 0.0]
+
+
+def test_lines_of_other_scripts_are_kept(spark):
+    """Plain sentences, made up for the test; the Thai one has a space after each phrase."""
+    prose = {
+        "hi": "नदी वसंत में फिर बढ़ गई और शहर ने अपना बाज़ार पहाड़ी पर लगा दिया क्योंकि नीचे की सड़कें पानी में डूब गई थीं।",
+        "ar": "ارتفع النهر مرة أخرى في الربيع ونقلت المدينة سوقها إلى أعلى التل لأن الشوارع المنخفضة كانت مغمورة بالمياه، فهل يعود الناس قريبا إلى بيوتهم؟",
+        "ur": "بہار میں دریا پھر چڑھ گیا اور شہر نے اپنا بازار پہاڑی پر لگا لیا کیونکہ نیچے کی گلیاں پانی میں ڈوبی ہوئی تھیں۔",
+        "th": "แม่น้ำ สูงขึ้น อีกครั้ง ใน ฤดูใบไม้ผลิ และ เมือง ก็ ย้าย ตลาด ขึ้น ไป บน เนินเขา เพราะ ถนน ด้าน ล่าง จม อยู่ ใต้ น้ำ",
+    }
+    rows = [(lang, f"{text}\nMenu | Home | Contact") for lang, text in prose.items()]
+    found = {row.lang: row for row in clean_lines(spark.createDataFrame(rows, "lang string, text string")).collect()}
+    assert all(found[lang].kept and found[lang].clean_text == text for lang, text in prose.items())
+
+
+def test_repeated_rows_fill_their_source_target(spark):
+    rows = [(7, "a b c d e f g h i j k l m n o", "same")] * 1000 + [(i, "w " * 200, "large") for i in range(100, 3000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    for shard_words in (250_000, 1000):
+        taken = mix(documents, shard_words=shard_words).groupBy("source").agg(
+            F.first("target").alias("target"), F.sum("taken").alias("taken"), F.max(F.col("taken") / F.col("size")).alias("most"))
+        assert all(abs(row.taken - row.target) <= 32 and row.most <= 3 for row in taken.collect())
+
+
+def test_without_ratings_all_documents_are_kept(spark, documents, no_documents):
+    ratings = spark.createDataFrame([], "doc_id long, grade int")
+    assert train(documents, ratings) is None and train(no_documents, ratings) is None
