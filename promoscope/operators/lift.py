@@ -30,7 +30,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promoscope.functions.constants import CATCHALL_CATEGORY, MIN_LIFT_DAYS
-from promoscope.functions.joins import salted_join
 from promoscope.operators.exposure import flag_exposure
 from promoscope.schemas import RATE, SPEND
 
@@ -58,10 +57,13 @@ def daily_spend(transactions: DataFrame, products: DataFrame) -> DataFrame:
     day is kept as its own group, so its spend still counts towards the
     baseline. One aggregate serves every lift definition and the household
     shopping days, so the lines are scanned and shuffled once.
+
+    The lookup is a plain join: Spark broadcasts it while it is small, and
+    splits the tasks of much-bought products where it has to shuffle.
     """
     lines = transactions.select("household_key", "product_id", "day", "sales_value")
     lookup = category_lookup(products).withColumn("known", F.lit(1))
-    joined = salted_join(lines, lookup, ["product_id"], "left")
+    joined = lines.join(lookup, "product_id", "left")
     return joined.groupBy("household_key", "category", "known", "day").agg(F.sum("sales_value").alias("spend"))
 
 

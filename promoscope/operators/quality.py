@@ -9,7 +9,8 @@ can, and key checks pre-aggregate to distinct keys before any join.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -146,6 +147,27 @@ def dq_foreign_key(child: DataFrame, table: str, keys: Sequence[str], parent: Da
     return _row(agg, table, "foreign_key", ", ".join(keys), F.col("_n"), _zero(), F.col("_n") == 0)
 
 
+def dq_foreign_keys(child: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`dq_foreign_key` for several columns in one pass over the child.
+
+    ``parents`` maps each column to its parent table, whose key has the same
+    name. The child's values of all columns are counted side by side, so a
+    large child is read once, whatever the number of its parents.
+    """
+    def values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(c).alias("columns"), F.col(c).cast("string").alias("value")) for c in columns])
+        return df.select(F.inline(pairs)).where(F.col("value").isNotNull())
+
+    known = reduce(DataFrame.union, [values(parent, [column]) for column, parent in parents.items()]).distinct()
+    found = values(child, list(parents)).groupBy("columns", "value").agg(F.count(F.lit(1)).alias("_rows"))
+    counts = found.join(known, ["columns", "value"], "left_anti").agg(*[
+        F.coalesce(F.sum(F.when(F.col("columns") == c, F.col("_rows"))), _zero()).alias(f"_n{i}") for i, c in enumerate(parents)])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit("foreign_key").alias("check_name"), F.lit(c).alias("columns"),
+                 F.col(f"_n{i}").alias("observed"), _zero().alias("expected"), _status(F.col(f"_n{i}") == 0).alias("status"))
+        for i, c in enumerate(parents)])))
+
+
 def dq_lookup_resolved(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """Rows where a looked-up column is NULL, meaning the lookup found nothing."""
     miss = F.lit(False)

@@ -70,8 +70,8 @@ def silver_suite(silver: Silver | dict[str, DataFrame], expected_unknown_mailers
         else:
             checks.append(Q.dq_any_null(df, name, rules.required))
             checks.append(Q.dq_unique_key(df, name, rules.key))
-        for column, parent in rules.foreign_keys:
-            checks.append(Q.dq_foreign_key(df, name, [column], tables[parent]))
+        if rules.foreign_keys:
+            checks.append(Q.dq_foreign_keys(df, name, {column: tables[parent] for column, parent in rules.foreign_keys}))
     causal = tables["causal_data"]
     unknown = F.col("is_unknown_mailer_code") == 1
     checks.append(Q.dq_rows(
@@ -109,10 +109,8 @@ def gold_suite(gold: Gold) -> DataFrame:
                                [(s.transaction_data, "day"), (s.campaign_desc, "end_day")]),
         Q.dq_sequence_gaps(g.calendar_seed, "calendar_seed", "day_number").drop("distinct_days"),
         Q.dq_unique_key(g.dim_date, "dim_date", ["day_number"]),
-        Q.dq_foreign_key(g.fact_transactions, "fact_transactions", ["household_key"], g.dim_household),
-        Q.dq_foreign_key(g.fact_transactions, "fact_transactions", ["product_id"], g.dim_product),
-        Q.dq_foreign_key(g.fact_transactions, "fact_transactions", ["store_id"], g.dim_store),
-        Q.dq_foreign_key(g.fact_transactions, "fact_transactions", ["day_number"], g.dim_date),
+        Q.dq_foreign_keys(g.fact_transactions, "fact_transactions", {
+            "household_key": g.dim_household, "product_id": g.dim_product, "store_id": g.dim_store, "day_number": g.dim_date}),
         Q.dq_rows(g.fact_transactions, "fact_transactions", [
             Q.failing_rows("not_null", ["household_key", "product_id", "store_id", "day_number"], F.isnull),
             Q.failing_rows("not_null", ["sales_value", "quantity"], F.isnull),
@@ -131,15 +129,13 @@ def gold_suite(gold: Gold) -> DataFrame:
         Q.dq_distinct_events(g.fact_coupon_redemption, "fact_coupon_redemption", "redemption_event_key",
                              s.coupon_redempt),
         Q.dq_lookup_resolved(g.fact_coupon_redemption, "fact_coupon_redemption", ["product_id"]),
-        Q.dq_foreign_key(g.fact_coupon_redemption, "fact_coupon_redemption", ["household_key"], g.dim_household),
-        Q.dq_foreign_key(g.fact_coupon_redemption, "fact_coupon_redemption", ["day_number"], g.dim_date),
-        Q.dq_foreign_key(g.fact_coupon_redemption, "fact_coupon_redemption", ["product_id"], g.dim_product),
+        Q.dq_foreign_keys(g.fact_coupon_redemption, "fact_coupon_redemption", {
+            "household_key": g.dim_household, "day_number": g.dim_date, "product_id": g.dim_product}),
         Q.dq_rows(g.fact_store_promotion, "fact_store_promotion",
                   [Q.failing_rows("lookup_resolved", ["week_start_date", "week_end_date"], F.isnull)],
                   [("row_count_match", "", rows, F.col("_rows"))], source_promotions),
         Q.dq_unique_key(g.fact_store_promotion, "fact_store_promotion", ["product_id", "store_id", "week_no"]),
-        Q.dq_foreign_key(g.fact_store_promotion, "fact_store_promotion", ["product_id"], g.dim_product),
-        Q.dq_foreign_key(g.fact_store_promotion, "fact_store_promotion", ["store_id"], g.dim_store),
+        Q.dq_foreign_keys(g.fact_store_promotion, "fact_store_promotion", {"product_id": g.dim_product, "store_id": g.dim_store}),
     ]
     return Q.union_reports([Q.as_report(c, "gold") for c in checks])
 

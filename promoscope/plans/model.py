@@ -71,7 +71,7 @@ class Silver:
         return cleanse.silver_transactions(self.raw["transaction_data"])
 
     def stored(self, spark: SparkSession, folder: str) -> "Silver":
-        """The same model with its two large tables, and the demographics completed from them, written below ``folder``.
+        """The same model with its eight tables written below ``folder``.
 
         Use this before running many checks over the silver layer: every check
         then scans stored, typed and columnar sales lines and promotions,
@@ -80,7 +80,9 @@ class Silver:
         costs a re-read, not a re-parse.
         """
         stored = Silver(self.raw)
-        for name in ("transaction_data", "causal_data", "hh_demographic"):
+        # The demographics are completed from the sales lines.
+        for name in ("campaign_desc", "campaign_table", "causal_data", "coupon", "coupon_redempt", "product",
+                     "transaction_data", "hh_demographic"):
             stored.__dict__[name] = write_and_read(spark, getattr(stored, name), posixpath.join(folder, name))
         return stored
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,6 +128,15 @@ def bronze_csv_load(spark: SparkSession, csv_dir: str, root: str, audit: LoadAud
                                  "table_name string, rows bigint, malformed_rows bigint")
 
 
+def csv_load(spark: SparkSession, csv_dir: str, table: str, root: str) -> DataFrame:
+    """Land one raw feed from ``<csv_dir>/<table>.csv`` and return it; the load audit has its count of malformed lines."""
+    audit = LoadAudit(spark, root)
+    create_layers(spark, root, ["bronze"])
+    audit.run_csv(table, csv_dir)
+    audit.save()
+    return _bronze(spark, table)
+
+
 def _bronze(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(f"bronze.{table}").select(*raw_schema(table).fieldNames())
 
@@ -170,6 +179,13 @@ def silver_load(spark: SparkSession, root: str, audit: LoadAudit | None = None,
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+def silver_versions(silver: Silver) -> dict[str, Callable[[Mapping[str, DataFrame]], DataFrame]]:
+    """How to build the eight silver tables for a versioned load; demographics are completed from the lines it wrote."""
+    builders = {name: lambda _, name=name: getattr(silver, name) for name in SILVER_ORDER}
+    return builders | {
+        "hh_demographic": lambda written: cleanse.silver_unknown_households(silver.demographics, written["transaction_data"])}
+
+
 def stored_silver(spark: SparkSession) -> Silver:
     """A silver model over the stored ``silver.<table>`` tables, without their load time."""
     model = Silver({})

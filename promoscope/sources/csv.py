@@ -13,10 +13,19 @@ from promoscope.schemas import raw_schema
 
 
 def _lines(spark: SparkSession, path: str, header: bool) -> DataFrame:
-    """Lines of an extract, ended by line feeds alone; with ``header``, without those equal to its first line."""
+    """Lines of an extract, ended by line feeds alone; with ``header``, without the first line of each of its files.
+
+    Files have one header. Data lines may equal it: of a file's lines like the
+    header all but one are data. They are counted apart, as a split file's
+    lines have no numbers.
+    """
     lines = spark.read.option("lineSep", "\n").text(path)
     first = lines.head() if header else None
-    return lines if first is None else lines.where(F.col("value") != first.value)
+    if first is None:
+        return lines
+    alike = lines.where(F.col("value") == first.value).groupBy(F.col("_metadata.file_path").alias("file")).count()
+    repeated = alike.select(F.explode(F.array_repeat(F.lit(first.value), (F.col("count") - 1).cast("int"))).alias("value"))
+    return lines.where(F.col("value") != first.value).union(repeated)
 
 
 def _values(schema: T.StructType) -> tuple[list, F.Column]:
@@ -35,7 +44,7 @@ def read_csv_raw(spark: SparkSession, path: str, schema: T.StructType, header: b
     """Read a raw extract; return the well-formed rows and an observation of the malformed count.
 
     The feed has no quoting, so a comma always separates fields. Columns bind
-    by position to ``schema``; with ``header`` the first line of the files is
+    by position to ``schema``; with ``header`` the first line of each file is
     skipped. Text is kept byte for byte (spaces and tabs stay) and an empty
     field becomes NULL. A line with another number of fields, a blank one
     included, or with text in a number's place is left out and counted in the

@@ -122,3 +122,51 @@ def test_row_checks_in_one_pass_match_separate_ones(spark):
         ("row_count_match", "", 4, 4, "PASS"), ("sum_match", "b", 1, 5, "FAIL")]
     assert rows[0].observed == Q.dq_any_null(df, "t", ["a", "b"]).collect()[0].observed
     assert rows[1].observed == Q.dq_min_value(df, "t", ["a", "b"], 0).collect()[0].observed
+
+
+def test_foreign_keys_in_one_pass_match_separate_ones(spark, odd_dir):
+    from promoscope.plans.model import Silver
+
+    silver = Silver.from_folder(spark, odd_dir)
+    parents = {"product_id": silver.product.limit(50), "household_key": silver.demographics}
+    together = {r.columns: (r.observed, r.status) for r in Q.dq_foreign_keys(silver.transaction_data, "t", parents).collect()}
+    for column, parent in parents.items():
+        alone = Q.dq_foreign_key(silver.transaction_data, "t", [column], parent).collect()[0]
+        assert together[column] == (alone.observed, alone.status) and alone.observed > 0
+
+
+def test_every_silver_check_of_a_broken_warehouse(spark):
+    """Small tables, made up for the test, with a few faults each."""
+    from promoscope.plans import checks
+
+    tables = {
+        "campaign_desc": ([(1, "A", 1, 5), (1, "A", 2, 6), (2, None, 1, 2)], "campaign int, description string, start_day int, end_day int"),
+        "campaign_table": ([(1, 1), (9, 3)], "household_key int, campaign int"),
+        "coupon": ([("u", 10, 1), ("u", 10, 1), (None, 10, 2)], "coupon_upc string, product_id int, campaign int"),
+        "coupon_redempt": ([(1, "u", 1, 3), (2, "x", 1, 3)], "household_key int, coupon_upc string, campaign int, day int"),
+        "hh_demographic": ([(1,), (2,)], "household_key long"),
+        "product": ([(10,), (10,)], "product_id int"),
+        "causal_data": ([(10, 1, 1, "0", "0", 1), (10, 1, 1, "1", "A", 0), (11, 2, 1, "0", "A", 1)],
+                        "product_id int, store_id int, week_no int, display string, mailer string, is_unknown_mailer_code int"),
+        "transaction_data": ([(1, 5, 10, 1), (1, 5, 10, 1), (3, 6, 12, None)], "household_key int, basket_id int, product_id int, day int"),
+    }
+    report = checks.silver_suite({name: spark.createDataFrame(*table) for name, table in tables.items()}, expected_unknown_mailers=2)
+    found = {}
+    for row in report.collect():
+        found.setdefault(row.table_name, []).append((row.check_name, row.columns.split(", ")[0], int(row.observed), row.status))
+    assert {name: sorted(rows) for name, rows in found.items()} == {
+        "campaign_desc": [("not_null", "campaign", 1, "FAIL"), ("unique_key", "campaign", 1, "FAIL")],
+        "campaign_table": [("foreign_key", "campaign", 1, "FAIL"), ("foreign_key", "household_key", 1, "FAIL"),
+                           ("not_null", "household_key", 0, "PASS"), ("unique_key", "household_key", 0, "PASS")],
+        "coupon": [("foreign_key", "campaign", 0, "PASS"), ("not_null", "coupon_upc", 1, "FAIL"), ("unique_key", "coupon_upc", 1, "FAIL")],
+        "coupon_redempt": [("foreign_key", "campaign", 0, "PASS"), ("foreign_key", "coupon_upc", 1, "FAIL"),
+                           ("foreign_key", "household_key", 0, "PASS"), ("not_null", "household_key", 0, "PASS"),
+                           ("unique_key", "household_key", 0, "PASS")],
+        "hh_demographic": [("not_null", "household_key", 0, "PASS"), ("unique_key", "household_key", 0, "PASS")],
+        "product": [("not_null", "product_id", 0, "PASS"), ("unique_key", "product_id", 1, "FAIL")],
+        "causal_data": [("expected_count", "is_unknown_mailer_code", 2, "PASS"), ("flag_consistency", "mailer", 1, "FAIL"),
+                        ("foreign_key", "product_id", 1, "FAIL"), ("join_safety", "product_id", 1, "NOTE"),
+                        ("not_null", "product_id", 0, "PASS"), ("unique_key", "product_id", 0, "PASS")],
+        "transaction_data": [("foreign_key", "household_key", 1, "FAIL"), ("foreign_key", "product_id", 1, "FAIL"),
+                             ("not_null", "household_key", 1, "FAIL"), ("unique_key", "household_key", 1, "FAIL")],
+    }

@@ -103,12 +103,15 @@ def test_csv_extract_excludes_and_counts_malformed_lines(spark, scratch):
     os.makedirs(path)
     # Made-up extract for the test: one line has a value holding a comma.
     with open(os.path.join(path, "part-0.csv"), "w", encoding="utf-8") as f:
-        f.write("a,b,c\n 1 ,\t2,\n3,4,5\n6,4,25,7\n8\r,9,10\n")
+        f.write("a,b,c\n 1 ,\t2,\n3,4,5\n6,4,25,7\n8\r,9,10\na,b,c\n")
+    # A second file: its own header goes, its data lines that look like one stay.
+    with open(os.path.join(path, "part-1.csv"), "w", encoding="utf-8") as f:
+        f.write("a,b,c\na,b,c\n\n")
     schema = raw_schema("coupon")
     rows, malformed = read_csv_raw(spark, path, schema)
     got = sorted(tuple(r) for r in rows.fillna("<null>").collect())
-    assert got == [(" 1 ", "\t2", "<null>"), ("3", "4", "5"), ("8\r", "9", "10")]
-    assert malformed.get["malformed"] == 1
+    assert got == [(" 1 ", "\t2", "<null>"), ("3", "4", "5"), ("8\r", "9", "10"), ("a", "b", "c"), ("a", "b", "c")]
+    assert malformed.get["malformed"] == 2
 
 
 def test_stream_restart_neither_loses_nor_repeats(spark, odd_dir, scratch):
