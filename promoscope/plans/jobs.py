@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promoscope.functions.constants import MIN_LIFT_DAYS
-from promoscope.operators import explore, exposure, lift, quality, reports, shopping
+from promoscope.operators import explore, exposure, households, lift, quality, reports, shopping
 from promoscope.plans import checks, reconcile, refresh
 from promoscope.plans.model import Gold, Silver, write_and_read
 from promoscope.sources import warehouse
@@ -469,6 +469,31 @@ def household_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     return shopping.household_profile(lines, stored.coupon_redempt, s.demographics, s.campaign_table)
 
 
+def household_weighted_sample(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Draw twenty households by their sales lines, and store all their lines with their chance of being drawn.
+
+    The lines are in ``silver.sampled_transactions``.
+    """
+    root, lines = warehouse.new_warehouse_root(spark), _silver(spark, raw_dir).transaction_data
+    sample = warehouse.stage(households.weighted_household_sample(lines), "household-sample")
+    warehouse.create_layers(spark, root, ["silver"])
+    sampled = lines.join(F.broadcast(sample.select("household_key", "inclusion_chance")), "household_key")
+    warehouse.full_refresh_write(sampled, "silver.sampled_transactions", warehouse.table_path(root, "silver", "sampled_transactions"))
+    return sample
+
+
+def coupon_offers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The ten coupons of each campaign that best fit what each targeted household bought before."""
+    s = _silver(spark, raw_dir)
+    return households.coupon_offers(s.transaction_data, s.campaign_table, s.campaign_desc, s.coupon)
+
+
+def category_penetration(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Households buying each category in the last 13 weeks, counted from stored weekly sketches."""
+    s = _silver(spark, raw_dir)
+    return households.category_penetration(warehouse.stage(households.weekly_buyers(s.transaction_data, s.product), "weekly-buyers"))
+
+
 def table_read(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store cleaned sales lines as a warehouse table, then read four of its columns."""
     root = warehouse.new_warehouse_root(spark)
