@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promoscope.functions.constants import CATCHALL_CATEGORY, MIN_LIFT_DAYS
@@ -248,25 +248,24 @@ def lift_household_days(
     """
     flagged = flagged_daily_spend(transactions, products, windows)
     zero = F.lit(0).cast(SPEND)
-    # Groups without a category are dropped by a condition on an aggregate
-    # (count of the category), which the optimizer keeps above the
-    # aggregation; both branches then share one scan and one exchange.
-    pairs = flagged.groupBy("household_key", "category").agg(
+    # One row of each household's day stands for that day, so the days are
+    # summed along with the spend and the sales lines are read once.
+    of_day = Window.partitionBy("household_key", "day").orderBy("category")
+    new_day = (F.row_number().over(of_day) == 1) & F.col("day").isNotNull()
+    pairs = flagged.withColumn("_new_day", new_day).groupBy("household_key", "category").agg(
         F.coalesce(F.sum(F.when(_base(), F.col("spend"))).cast(SPEND), zero).alias("baseline_spend"),
         F.coalesce(F.sum(F.when(_camp(), F.col("spend"))).cast(SPEND), zero).alias("campaign_spend"),
         F.max(F.when(_base(), 1)).alias("_has_base"),
         F.max(F.when(_camp(), 1)).alias("_has_camp"),
-        F.count("category").alias("_named"),
-    ).filter(F.col("_named") > 0)
-    active = flagged.groupBy("household_key", "in_campaign").agg(F.count_distinct("day").alias("num_days"))
-    per_household = active.groupBy("household_key").agg(
-        F.max(F.when(_base(), F.col("num_days"))).alias("_base_days"),
-        F.max(F.when(_camp(), F.col("num_days"))).alias("_camp_days"),
+        F.count_if(F.col("_new_day") & _base()).alias("_base_days"),
+        F.count_if(F.col("_new_day") & _camp()).alias("_camp_days"),
     )
-    # Both sides are already reduced to at most one row per household and
-    # category, so a shuffle join on household is small and skew-free;
-    # adaptive execution turns it into a broadcast when it is small.
-    joined = pairs.join(per_household, "household_key", "left")
+    # A household has one row per category here, however many lines it has.
+    household = Window.partitionBy("household_key")
+    known = F.col("household_key").isNotNull()
+    joined = pairs.withColumns({
+        days: F.when(known, F.sum(days).over(household)) for days in ("_base_days", "_camp_days")
+    }).filter(F.col("category").isNotNull())
     base_days = F.when(F.col("_has_base") == 1, F.coalesce("_base_days", F.lit(0))).otherwise(0).cast("bigint")
     camp_days = F.when(F.col("_has_camp") == 1, F.coalesce("_camp_days", F.lit(0))).otherwise(0).cast("bigint")
     out = joined.withColumns({"baseline_days": base_days, "campaign_days": camp_days})

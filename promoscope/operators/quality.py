@@ -270,6 +270,16 @@ def failing_rows(check: str, columns: Sequence[str], fails: Callable[[Column], C
     return check, ", ".join(columns), any_fails
 
 
+def _compared(agg: DataFrame, table: str, named: Sequence[tuple[str, str, Column]], measure: str) -> DataFrame:
+    """One report row for each ``(check, columns, expected)``, whose observed value is ``measure`` and its position."""
+    return agg.select(F.inline(F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), F.lit(columns).alias("columns"),
+                 F.col(f"{measure}{i}").alias("observed"), expected.cast(SPEND).alias("expected"),
+                 _status(F.col(f"{measure}{i}").eqNullSafe(expected.cast(SPEND))).alias("status"))
+        for i, (check, columns, expected) in enumerate(named)
+    ])))
+
+
 def dq_rows(df: DataFrame, table: str, checks: Sequence[tuple[str, str, Column]],
             totals: Sequence[tuple[str, str, Column, Column]] = (), others: DataFrame | None = None) -> DataFrame:
     """Many checks of one table from a single pass over it.
@@ -285,12 +295,39 @@ def dq_rows(df: DataFrame, table: str, checks: Sequence[tuple[str, str, Column]]
     agg = agg if others is None else agg.crossJoin(others)
     named = [(check, columns, F.lit(0)) for check, columns, _ in checks] + [
         (check, columns, expected) for check, columns, _, expected in totals]
-    return agg.select(F.inline(F.array(*[
-        F.struct(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), F.lit(columns).alias("columns"),
-                 F.col(f"_m{i}").alias("observed"), expected.cast(SPEND).alias("expected"),
-                 _status(F.col(f"_m{i}").eqNullSafe(expected.cast(SPEND))).alias("status"))
-        for i, (check, columns, expected) in enumerate(named)
-    ])))
+    return _compared(agg, table, named, "_m")
+
+
+def dq_rows_and_foreign_keys(df: DataFrame, table: str, parents: Mapping[str, DataFrame],
+                             checks: Sequence[tuple[str, str, Column]] = (),
+                             totals: Sequence[tuple[str, str, Column, Column]] = (), others: DataFrame | None = None) -> DataFrame:
+    """:func:`dq_foreign_keys` and :func:`dq_rows` together, from a single pass over a large table.
+
+    Grouping sets count the rows of every key column's values, and the whole
+    table as one more set. An empty table has no rows and no other totals.
+    """
+    keys = list(parents)
+    counted = [F.count_if(fails) for _, _, fails in checks] + [total for _, _, total, _ in totals]
+    everything = 2 ** len(keys) - 1
+    sets = {everything - 2 ** (len(keys) - 1 - i): key for i, key in enumerate(keys)}
+    grouped = df.groupingSets([[F.col(key)] for key in keys] + [[]], *keys).agg(
+        F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("_rows"),
+        *[measure.cast(SPEND).alias(f"_m{i}") for i, measure in enumerate(counted)])
+    value = F.coalesce(*[F.col(key).cast("string") for key in keys])
+    known = reduce(DataFrame.union, [
+        parents[key].select(F.lit(number).cast("long").alias("_set"), F.col(key).cast("string").alias("_value"))
+        for number, key in sets.items()]).dropna().distinct().withColumn("_known", F.lit(True))
+    found = grouped.withColumn("_value", value).drop(*keys).join(known, ["_set", "_value"], "left")
+    orphan = F.col("_value").isNotNull() & F.col("_known").isNull()
+    none = F.lit(0).cast(SPEND)
+    missing = [F.coalesce(F.sum(F.when(orphan & (F.col("_set") == number), F.col("_rows"))).cast(SPEND), none) for number in sets]
+    whole = [F.max(F.when(F.col("_set") == everything, F.col(f"_m{i}"))) for i in range(len(counted))]
+    named = [("foreign_key", key, F.lit(0)) for key in keys] + [(check, columns, F.lit(0)) for check, columns, _ in checks] + [
+        (check, columns, expected) for check, columns, _, expected in totals]
+    observed = missing + [measure if check == "sum_match" else F.coalesce(measure, none)
+                          for measure, (check, _, _) in zip(whole, named[len(keys):])]
+    agg = found.agg(*[measure.alias(f"_o{i}") for i, measure in enumerate(observed)])
+    return _compared(agg if others is None else agg.crossJoin(others), table, named, "_o")
 
 
 def as_report(check: DataFrame, layer: str) -> DataFrame:

@@ -15,6 +15,7 @@ from promoscope.functions.constants import MIN_LIFT_DAYS, NO_PROMOTION_CODE
 from promoscope.functions.joins import salted_join
 from promoscope.operators import quality as Q
 from promoscope.plans.model import Gold, Silver
+from promoscope.sources.warehouse import stage
 
 # Full-dataset count of promotions whose mailer code is unknown; the
 # fixed-count check compares against it unless the caller gives its own.
@@ -86,12 +87,17 @@ def gold_suite(gold: Gold) -> DataFrame:
     """The gold checks: row counts, sums, keys, foreign keys, lookups, minimums,
     calendar coverage, sequence, cardinality bound and distinct events.
 
-    All checks that count rows or compare totals of one table share one pass over it.
+    The sales lines are read twice: once as the source, once as the fact. What
+    the checks need of the source is summed per household and product, and stored.
     """
     s = gold.silver
     g = gold
     rows, sales = F.count(F.lit(1)), F.sum("sales_value")
-    source_lines = s.transaction_data.agg(rows.alias("_rows"), sales.alias("_sales"))
+    bought = stage(
+        s.transaction_data.groupBy("household_key", "product_id").agg(
+            rows.alias("lines"), sales.alias("sales"), F.max("day").alias("last_day")),
+        "bought")
+    source_lines = bought.agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("_rows"), F.sum("sales").alias("_sales"))
     source_promotions = s.causal_data.agg(rows.alias("_rows"))
     checks: list[DataFrame] = [
         Q.dq_row_count_match("dim_campaign", g.dim_campaign, s.campaign_desc),
@@ -106,12 +112,11 @@ def gold_suite(gold: Gold) -> DataFrame:
         Q.dq_any_null(g.dim_store, "dim_store", ["store_id"]),
         Q.dq_unique_key(g.dim_store, "dim_store", ["store_id"]),
         Q.dq_calendar_coverage(g.dim_date, "day_number",
-                               [(s.transaction_data, "day"), (s.campaign_desc, "end_day")]),
+                               [(bought, "last_day"), (s.campaign_desc, "end_day")]),
         Q.dq_sequence_gaps(g.calendar_seed, "calendar_seed", "day_number").drop("distinct_days"),
         Q.dq_unique_key(g.dim_date, "dim_date", ["day_number"]),
-        Q.dq_foreign_keys(g.fact_transactions, "fact_transactions", {
-            "household_key": g.dim_household, "product_id": g.dim_product, "store_id": g.dim_store, "day_number": g.dim_date}),
-        Q.dq_rows(g.fact_transactions, "fact_transactions", [
+        Q.dq_rows_and_foreign_keys(g.fact_transactions, "fact_transactions", {
+            "household_key": g.dim_household, "product_id": g.dim_product, "store_id": g.dim_store, "day_number": g.dim_date}, [
             Q.failing_rows("not_null", ["household_key", "product_id", "store_id", "day_number"], F.isnull),
             Q.failing_rows("not_null", ["sales_value", "quantity"], F.isnull),
             Q.failing_rows("min_value", ["sales_value", "quantity"], lambda value: value < 0),
@@ -124,18 +129,18 @@ def gold_suite(gold: Gold) -> DataFrame:
         ]),
         Q.dq_unique_key(g.fact_campaign_lift, "fact_campaign_lift", ["household_key", "category"]),
         Q.dq_cardinality_bound(g.fact_campaign_lift, "fact_campaign_lift",
-                               lift_source_pairs(s), ["household_key", "category"]),
+                               source_pairs(bought, s.product), ["household_key", "category"]),
         Q.dq_foreign_key(g.fact_campaign_lift, "fact_campaign_lift", ["household_key"], g.dim_household),
         Q.dq_distinct_events(g.fact_coupon_redemption, "fact_coupon_redemption", "redemption_event_key",
                              s.coupon_redempt),
         Q.dq_lookup_resolved(g.fact_coupon_redemption, "fact_coupon_redemption", ["product_id"]),
         Q.dq_foreign_keys(g.fact_coupon_redemption, "fact_coupon_redemption", {
             "household_key": g.dim_household, "day_number": g.dim_date, "product_id": g.dim_product}),
-        Q.dq_rows(g.fact_store_promotion, "fact_store_promotion",
-                  [Q.failing_rows("lookup_resolved", ["week_start_date", "week_end_date"], F.isnull)],
-                  [("row_count_match", "", rows, F.col("_rows"))], source_promotions),
+        Q.dq_rows_and_foreign_keys(
+            g.fact_store_promotion, "fact_store_promotion", {"product_id": g.dim_product, "store_id": g.dim_store},
+            [Q.failing_rows("lookup_resolved", ["week_start_date", "week_end_date"], F.isnull)],
+            [("row_count_match", "", rows, F.col("_rows"))], source_promotions),
         Q.dq_unique_key(g.fact_store_promotion, "fact_store_promotion", ["product_id", "store_id", "week_no"]),
-        Q.dq_foreign_keys(g.fact_store_promotion, "fact_store_promotion", {"product_id": g.dim_product, "store_id": g.dim_store}),
     ]
     return Q.union_reports([Q.as_report(c, "gold") for c in checks])
 
@@ -179,7 +184,11 @@ def gold_required(gold: Gold) -> DataFrame:
 
 def lift_source_pairs(silver: Silver) -> DataFrame:
     """Household-commodity pairs of lines with a known product (NULL commodity is a value)."""
-    lines = silver.transaction_data.select("household_key", "product_id").distinct()
-    products = silver.product.select("product_id", F.col("commodity_desc").alias("category"))
+    return source_pairs(silver.transaction_data.select("household_key", "product_id").distinct(), silver.product)
+
+
+def source_pairs(bought: DataFrame, products: DataFrame) -> DataFrame:
+    """Household-commodity pairs from each household's products, one row for each."""
+    lookup = products.select("product_id", F.col("commodity_desc").alias("category"))
     # Nearly every household buys the staple products.
-    return salted_join(lines, products, ["product_id"]).select("household_key", "category")
+    return salted_join(bought.select("household_key", "product_id"), lookup, ["product_id"]).select("household_key", "category")

@@ -170,3 +170,41 @@ def test_every_silver_check_of_a_broken_warehouse(spark):
         "transaction_data": [("foreign_key", "household_key", 1, "FAIL"), ("foreign_key", "product_id", 1, "FAIL"),
                              ("not_null", "household_key", 1, "FAIL"), ("unique_key", "household_key", 1, "FAIL")],
     }
+
+
+def test_rows_and_foreign_keys_in_one_pass_match_separate_ones(spark, odd_dir):
+    from promoscope.plans.model import Silver
+
+    silver = Silver.from_folder(spark, odd_dir)
+    lines = silver.transaction_data
+    parents = {"product_id": silver.product.limit(50), "household_key": silver.demographics}
+    checks = [Q.failing_rows("not_null", ["household_key", "product_id"], F.isnull),
+              Q.failing_rows("min_value", ["sales_value"], lambda value: value < 1)]
+    totals = [("row_count_match", "", F.count("*"), F.col("n")), ("sum_match", "sales_value", F.sum("sales_value"), F.col("total"))]
+    for df in (lines, lines.where("false")):
+        source = df.agg(F.count("*").alias("n"), F.sum("sales_value").alias("total"))
+        together = Q.dq_rows_and_foreign_keys(df, "t", parents, checks, totals, source)
+        apart = [Q.dq_foreign_keys(df, "t", parents), Q.dq_rows(df, "t", checks, totals, source)]
+        expected = Q.union_reports([Q.as_report(report, "gold") for report in apart])
+        assert sorted(Q.as_report(together, "gold").collect(), key=str) == sorted(expected.collect(), key=str)
+
+
+def test_gold_suite_finds_each_fault_of_the_sales_fact(spark, small_dir):
+    from promoscope.plans import checks
+    from promoscope.plans.model import Gold, Silver
+    from promoscope.sources.warehouse import new_warehouse_root
+
+    gold = Gold(spark, Silver.from_folder(spark, small_dir).stored(spark, new_warehouse_root(spark, "checked")))
+    before = {(r.table_name, r.check_name, r.columns): r for r in checks.gold_suite(gold).collect()}
+    # Made up for the test: one fact line too many, of an unknown store, with a negative value and no quantity.
+    line = gold.fact_transactions.limit(1).withColumns({
+        "store_id": F.lit(-5).cast(gold.fact_transactions.schema["store_id"].dataType),
+        "sales_value": F.lit(-2).cast("decimal(10,2)"), "quantity": F.lit(None).cast(gold.fact_transactions.schema["quantity"].dataType)})
+    gold.__dict__["fact_transactions"] = gold.fact_transactions.unionByName(line)
+    after = {(r.table_name, r.check_name, r.columns): r for r in checks.gold_suite(gold).collect()}
+    changed = {key[1:]: int(after[key].observed - before[key].observed) for key in after if after[key] != before[key]}
+    value = changed.pop(("sum_match", "sales_value"))
+    assert value == -2 and changed == {
+        ("foreign_key", "store_id"): 1, ("not_null", "sales_value, quantity"): 1, ("min_value", "sales_value, quantity"): 1,
+        ("row_count_match", ""): 1}
+    assert all(after["fact_transactions", *key].status == "FAIL" for key in changed)
