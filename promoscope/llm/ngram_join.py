@@ -7,6 +7,7 @@ follow from the similarity threshold and the share of pairs to be found.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -19,8 +20,12 @@ from promoscope.llm.components import connected_components
 from promoscope.llm.text_hashing import TextBlock, mix, run_hashes, text_blocks, word_hashes
 from promoscope.sources.warehouse import stage
 
-# Most documents that one comparison task takes from one side of a bucket.
-BLOCK_ROWS = 512
+# Most texts, and about the most bytes of text, that one comparison task takes from one side of a bucket.
+BLOCK_ROWS = 2048
+BLOCK_BYTES = 16 << 20
+# Most texts and runs of a tile; a task compares two tiles at a time.
+_TILE_ROWS = 512
+_TILE_RUNS = 1 << 20
 _MATRIX_COLUMNS = 8192
 
 
@@ -66,8 +71,9 @@ def _sign(words: int, bands: int, rows: int):
             offsets = np.concatenate([[0], np.cumsum(filled * bands)]).astype(np.int32)
             values = pa.array(np.concatenate(keys).ravel().view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("copy_key"), pa.ListArray.from_arrays(pa.array(offsets), values)],
-                ["id", "copy_key", "bands"],
+                [batch.column("id"), batch.column("copy_key"), batch.column("bytes"),
+                 pa.ListArray.from_arrays(pa.array(offsets), values)],
+                ["id", "copy_key", "bytes", "bands"],
             )
     return run
 
@@ -104,30 +110,56 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return root
 
 
-def _verify(words: int, bands: int, rows: int, threshold: float):
+def _all_runs(column: pa.ChunkedArray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of every text of a column, and each text's bounds among them."""
+    parts = [run_hashes(*word_hashes(block), words) for chunk in column.chunks for block in text_blocks(chunk)]
+    counts = np.concatenate([np.diff(bounds) for _, bounds in parts])
+    return np.concatenate([runs for runs, _ in parts]), np.concatenate([[0], np.cumsum(counts)])
+
+
+def _tiles(bounds: np.ndarray, most_rows: int, most_runs: int) -> list[tuple[int, int]]:
+    """Consecutive texts cut into tiles of limited size; a very long text is a tile of its own."""
+    tiles, first = [], 0
+    while first < len(bounds) - 1:
+        full = int(np.searchsorted(bounds, bounds[first] + most_runs, "right")) - 1
+        last = min(first + most_rows, max(first + 1, full))
+        tiles.append((first, last))
+        first = last
+    return tiles
+
+
+def _verify(words: int, bands: int, rows: int, threshold: float, most_rows: int, most_runs: int):
     def run(members: pa.Table) -> pa.Table:
-        ids, at = np.unique(members.column("id").to_numpy(), return_index=True)
-        members = members.take(pa.array(at)).combine_chunks()
-        copies, side = members.column("copies").to_numpy(), members.column("side").to_numpy()
-        column = members.column("text").combine_chunks()
-        column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
-        blocks = list(text_blocks(column, 1 << 40))
-        runs, bounds = run_hashes(*word_hashes(blocks[0]), words)
-        sizes, both = shared_runs(runs, bounds)
-        similar = both >= threshold * (sizes[:, None] + sizes[None, :] - both) - 1e-9
-        if members.column("low")[0] != members.column("high")[0]:
-            similar &= side[:, None] != side[None, :]
-        a, b = np.nonzero(np.triu(similar, 1))
-        if len(a):
+        _, at = np.unique(members.column("id").to_numpy(), return_index=True)
+        at = at[np.argsort(members.column("side").to_numpy()[at], kind="stable")]
+        members = members.take(pa.array(at))
+        ids, copies, side = (members.column(name).to_numpy() for name in ("id", "copies", "side"))
+        within, band = members.column("low")[0] == members.column("high")[0], members.column("band")[0].as_py()
+        runs, bounds = _all_runs(members.column("text"), words)
+        keys = band_keys(runs, bounds, bands, rows)
+        links, ends, roots = np.zeros(len(ids)), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for one, other in itertools.combinations_with_replacement(_tiles(bounds, most_rows, most_runs), 2):
+            if not within and side[one[0]] == side[other[1] - 1]:
+                continue
+            tiles = [one] if one == other else [one, other]
+            here = np.concatenate([np.arange(*tile) for tile in tiles])
+            sizes, both = shared_runs(np.concatenate([runs[bounds[first]:bounds[last]] for first, last in tiles]),
+                                      np.concatenate([[0], np.cumsum((bounds[1:] - bounds[:-1])[here])]))
+            similar = both >= threshold * (sizes[:, None] + sizes[None, :] - both) - 1e-9
+            if one != other:
+                similar[:, :one[1] - one[0]] = similar[one[1] - one[0]:] = False
+            if not within:
+                similar &= side[here][:, None] != side[here][None, :]
+            a, b = np.nonzero(np.triu(similar, 1))
             # A pair that shares several buckets counts in the first of them.
-            keys = band_keys(runs, bounds, bands, rows)
-            mine = (keys[a] == keys[b]).argmax(axis=1) == members.column("band")[0].as_py()
+            mine = (keys[here[a]] == keys[here[b]]).argmax(axis=1) == band
             a, b = a[mine], b[mine]
-        links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
+            links[here] += np.bincount(a, copies[here[b]], len(here)) + np.bincount(b, copies[here[a]], len(here))
+            ends.append(here)
+            roots.append(here[_roots(len(here), a, b)])
         linked = links > 0
-        return pa.table({
-            "id": ids[linked], "root": ids[_roots(len(ids), a, b)][linked], "links": links[linked].astype(np.int64),
-        })
+        root = _roots(len(ids), np.concatenate(ends), np.concatenate(roots))
+        return pa.table({"id": ids[linked], "root": ids[root][linked], "links": links[linked].astype(np.int64)})
     return run
 
 
@@ -143,8 +175,8 @@ def ngram_join(documents: DataFrame, id_col: str = "doc_id", text_col: str = "te
     copies included).
 
     Copies are compared once. A bucket of similar documents is compared in
-    blocks, so no task holds a whole large bucket, and each block returns one
-    row per linked document instead of all pairs. A text with fewer than
+    blocks of limited rows and bytes, so no task holds a whole large bucket,
+    and each block returns one row per linked document instead of all pairs. A text with fewer than
     ``words`` words is one run of all its words. Documents with a null or
     wordless text are alone in their class; rows with a null id have a null
     class and no links. Rows that repeat an id count as one document of the
@@ -153,39 +185,40 @@ def ngram_join(documents: DataFrame, id_col: str = "doc_id", text_col: str = "te
     bands, rows = choose_bands(threshold, recall)
     source = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = stage(
-        source.withColumn("copy_key", F.unhex(F.md5("text")))
-        .mapInArrow(_sign(words, bands, rows), "id long, copy_key binary, bands array<long>"),
+        source.withColumns({"copy_key": F.unhex(F.md5("text")), "bytes": F.octet_length("text")})
+        .mapInArrow(_sign(words, bands, rows), "id long, copy_key binary, bytes int, bands array<long>"),
         "signatures",
     )
     texts = stage(
         signed.where((F.size("bands") > 0) & F.col("id").isNotNull())
         .groupBy("copy_key")
-        .agg(F.min("id").alias("first_id"), F.count_distinct("id").alias("copies"), F.first("bands").alias("bands")),
+        .agg(F.min("id").alias("first_id"), F.count_distinct("id").alias("copies"), F.first("bytes").alias("bytes"),
+             F.first("bands").alias("bands")),
         "texts",
     )
-    members = texts.select("first_id", "copies", F.posexplode("bands").alias("band", "bucket"))
+    members = texts.select("first_id", "copies", "bytes", F.posexplode("bands").alias("band", "bucket"))
     # Similar documents share many buckets with the same members: one of these is enough.
     buckets = stage(
         members.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("first_id")).alias("who"), F.min("band").alias("band"))
+        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("first_id")).alias("who"), F.min("band").alias("band"),
+             F.sum("bytes").alias("bytes"))
         .where("size > 1")
         .groupBy("size", "who")
-        .agg(F.min(F.struct("band", "bucket")).alias("kept"))
-        .select("kept.bucket", "size"),
+        .agg(F.min(F.struct("band", "bucket", "bytes")).alias("kept"))
+        .select("kept.bucket", F.greatest(F.ceil(F.col("size") / BLOCK_ROWS), F.ceil(F.col("kept.bytes") / BLOCK_BYTES))
+                .cast("int").alias("blocks")),
         "buckets",
     )
-    blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
     block = F.pmod(F.xxhash64("first_id"), F.col("blocks")).cast("int")
     compared = (
         members.join(buckets, "bucket")
-        .withColumn("blocks", blocks)
         .withColumn("side", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(F.col("first_id").alias("id"), "copies", "bucket", "band", "side",
                 F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
         .join(source, "id")
         .groupBy("bucket", "low", "high")
-        .applyInArrow(_verify(words, bands, rows, threshold), "id long, root long, links long")
+        .applyInArrow(_verify(words, bands, rows, threshold, _TILE_ROWS, _TILE_RUNS), "id long, root long, links long")
     )
     found = stage(compared, "found")
     classes = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))

@@ -17,6 +17,8 @@ from promoscope.sources.warehouse import new_warehouse_root, stage
 HASH_BITS = 60
 # Bits by which one round of counting can deepen the directory.
 _ROUND_BITS = 12
+# About how much text one task writes.
+_TASK_BYTES = 32 << 20
 
 
 def _prefix(value: Column, dropped: Column | int) -> Column:
@@ -67,32 +69,39 @@ def with_shards(documents: DataFrame, limit: int, id_col: str = "doc_id", text_c
     the number of the shard follows the bits. A null text has no bytes; columns
     named like the new ones are replaced.
     """
+    return _dealt(documents, limit, id_col, text_col)[0]
+
+
+def _dealt(documents: DataFrame, limit: int, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, int]:
+    """The result of :func:`with_shards`, and the bytes of all texts."""
     hashed = documents.drop("shard", "bytes").select(
         "*", F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("bytes"),
         F.call_function("shiftrightunsigned", F.xxhash64(id_col, text_col), F.lit(64 - HASH_BITS)).alias("_hash"))
     shards = stage(directory(hashed.select(F.col("_hash").alias("hash"), "bytes"), limit), "directory")
-    # The directory has one short row for about every limit/2 bytes of text and at most 61 depths.
-    depths = [row.depth for row in shards.select("depth").distinct().collect()]
+    # Every shard lies within one cell of the least depth, so cells can be joined whatever the size of the directory.
+    least, total = shards.agg(F.coalesce(F.min("depth"), F.lit(0)), F.coalesce(F.sum("shard_bytes"), F.lit(0))).first()
     names = F.concat(F.lit("s"), F.when(F.col("depth") > 0, F.lpad(F.bin("prefix"), F.col("depth"), F.lit("0"))).otherwise(""))
-    entries = shards.select(F.col("depth").alias("_depth"), F.col("prefix").alias("_prefix"), names.alias("shard"),
+    entries = shards.select(_prefix(F.col("prefix"), F.col("depth") - least).alias("_cell"), F.col("depth").alias("_depth"),
+                            F.col("prefix").alias("_prefix"), names.alias("shard"),
                             ((F.col("depth") == HASH_BITS) & (F.col("shard_bytes") > limit)).alias("_full"))
     row = F.monotonically_increasing_id()
-    page = F.concat_ws("-", "shard", F.shiftright(row, 33), F.floor(
+    page = F.concat_ws("-", "shard", "_part", F.floor(
         F.col("_row") / F.greatest(F.floor(F.lit(limit) / F.greatest("bytes", F.lit(1))), F.lit(1))))
-    return (
-        hashed.withColumn("_row", row.bitwiseAND(F.lit((1 << 33) - 1)))
-        .withColumn("_depth", F.explode(F.array(*map(F.lit, sorted(depths)))))
-        .withColumn("_prefix", _prefix(F.col("_hash"), F.lit(HASH_BITS) - F.col("_depth")))
-        .join(F.broadcast(entries), ["_depth", "_prefix"])
+    placed = (
+        hashed.withColumns({"_row": row.bitwiseAND(F.lit((1 << 33) - 1)), "_part": F.shiftright(row, 33),
+                            "_cell": _prefix(F.col("_hash"), HASH_BITS - least)})
+        .join(entries, "_cell")
+        .where(_prefix(F.col("_hash"), F.lit(HASH_BITS) - F.col("_depth")) == F.col("_prefix"))
         .withColumn("shard", F.when(F.col("_full"), page).otherwise(F.col("shard")))
-        .drop("_row", "_depth", "_prefix", "_hash", "_full")
+        .drop("_cell", "_row", "_part", "_depth", "_prefix", "_hash", "_full")
     )
+    return placed, total
 
 
 def write_shards(documents: DataFrame, folder: str, limit: int, **columns: str) -> DataFrame:
     """Write documents to ``folder``, one subfolder with one file for each shard, and read them back."""
-    sharded = with_shards(documents, limit, **columns)
-    sharded.repartition("shard").write.partitionBy("shard").parquet(folder)
+    sharded, total = _dealt(documents, limit, **columns)
+    sharded.repartition(total // _TASK_BYTES + 1, "shard").write.partitionBy("shard").parquet(folder)
     return documents.sparkSession.read.schema(sharded.schema).parquet(folder)
 
 

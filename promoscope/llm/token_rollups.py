@@ -1,12 +1,13 @@
 """Token totals that follow changes of the corpus without recounting it.
 
 Every batch of changes becomes signed sums by source, language and tokenizer
-version. Totals are the sums of all committed batches, each counted once.
+version, which are added to the stored totals. Each batch counts once.
 """
 
 from __future__ import annotations
 
 import base64
+import posixpath
 import uuid
 from collections.abc import Iterator
 
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 # How the byte-level tokenizers split text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEYS = ("source", "lang", "tokenizer_version")
-_COLUMNS = "source string, lang string, tokenizer_version string, documents long, tokens long, batch string, attempt string"
+_TOTALS = "source string, lang string, tokenizer_version string, documents long, tokens long"
+_LOG = "position long, batch string, totals string"
 
 
 def count_tokens(ranks: bytes, text: Column) -> Column:
@@ -47,39 +49,44 @@ def signed_sums(changes: DataFrame) -> DataFrame:
     )
 
 
-def _committed(spark: SparkSession, folder: str) -> DataFrame:
-    """All committed rows; if two attempts of a batch were committed at once, those of the first by name."""
+def _log(spark: SparkSession, folder: str) -> DataFrame:
+    """The committed batches in order, each with the place of the totals after it."""
     try:
-        rows = spark.read.schema(_COLUMNS).parquet(folder)
+        return spark.read.schema(_LOG).parquet(posixpath.join(folder, "log"))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], _COLUMNS)
-    valid = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return rows.join(valid, ["batch", "attempt"])
+        return spark.createDataFrame([], _LOG)
 
 
 def commit_batch(changes: DataFrame, folder: str, batch: str) -> bool:
-    """Add a batch of changes to the rollup in ``folder``; false if the batch was there already.
+    """Add a batch of changes to the totals in ``folder``; false if the batch was there already.
 
-    Sums are written as one file, which appears whole or not at all. A batch
-    without changes leaves a row without keys and amounts, and so counts as committed.
+    Only the last totals are read, not the batches behind them. New totals
+    count once their entry is in the log, which appears whole or not at all: a
+    batch that breaks off before changes nothing and can be sent again. One
+    batch is committed at a time. A batch may have no changes.
     """
     spark = changes.sparkSession
-    if not _committed(spark, folder).where(F.col("batch") == batch).isEmpty():
+    last, known = _log(spark, folder).agg(
+        F.max(F.struct("position", "totals")), F.count_if(F.col("batch") == batch)).first()
+    if known:
         return False
-    mark = spark.range(1).select(*(F.lit(None).cast("string").alias(key) for key in KEYS),
-                                 F.lit(0).cast("long").alias("documents"), F.lit(0).cast("long").alias("tokens"))
-    sums = signed_sums(changes).union(mark)
-    named = sums.withColumns({"batch": F.lit(batch), "attempt": F.lit(uuid.uuid4().hex)})
-    named.repartition(1).write.mode("append").parquet(folder)
+    sums = signed_sums(changes)
+    if last:
+        sums = sums.union(spark.read.schema(_TOTALS).parquet(posixpath.join(folder, last.totals)))
+    name = f"totals-{uuid.uuid4().hex}"
+    (
+        sums.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+        .where("documents != 0 OR tokens != 0")
+        .repartition(1).write.parquet(posixpath.join(folder, name))
+    )
+    entry = spark.createDataFrame([(last.position + 1 if last else 1, batch, name)], _LOG)
+    entry.coalesce(1).write.mode("append").parquet(posixpath.join(folder, "log"))
     return True
 
 
 def totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version over all committed batches."""
-    return (
-        _committed(spark, folder).groupBy(*KEYS)
-        .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-        .where("documents != 0 OR tokens != 0")
-    )
+    """Documents and tokens by source, language and tokenizer version after all committed batches."""
+    last = _log(spark, folder).agg(F.max(F.struct("position", "totals"))).first()[0]
+    return spark.read.schema(_TOTALS).parquet(posixpath.join(folder, last.totals)) if last else spark.createDataFrame([], _TOTALS)

@@ -80,11 +80,16 @@ def parse_records(data: bytes) -> Iterator[tuple]:
                payload if header["WARC-Type"] == "response" else None)
 
 
+def _located(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path and the name there; Spark's ``s3a`` addresses are plain ``s3`` to Arrow."""
+    return fs.FileSystem.from_uri("s3://" + path.removeprefix("s3a://") if path.startswith("s3a://") else path)
+
+
 class BundleWriter:
     """Writes records into one seekable bundle."""
 
     def __init__(self, path: str, frame_bytes: int = FRAME_BYTES):
-        store, name = fs.FileSystem.from_uri(path)
+        store, name = _located(path)
         self.path, self.file, self.frame_bytes = path, store.open_output_stream(name, compression=None), frame_bytes
         self.frames: list[tuple[int, int]] = []
         self.records: list[tuple[int | None, bytes]] = []
@@ -197,7 +202,7 @@ def write_bundles(pages: DataFrame, folder: str, least_revisit_bytes: int = 0,
 def _frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path in batch.column(0).to_pylist():
-            store, name = fs.FileSystem.from_uri(path)
+            store, name = _located(path)
             with store.open_input_file(name) as file:
                 yield _batch([(path, *frame) for frame in seek_table(file)],
                              "bundle string, frame_offset long, frame_bytes long")
@@ -206,7 +211,7 @@ def _frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, offset, size in zip(*(column.to_pylist() for column in batch.columns)):
-            store, name = fs.FileSystem.from_uri(path)
+            store, name = _located(path)
             with store.open_input_file(name) as file:
                 file.seek(offset)
                 yield _batch(list(parse_records(zstandard.decompress(file.read(size)))), RECORDS)

@@ -6,6 +6,7 @@ import itertools
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from promoscope.llm import ngram_join
@@ -32,8 +33,11 @@ def test_join_finds_the_links_and_classes_of_all_pairs(documents, texts):
     assert found == all_pairs(list(enumerate(texts)))
 
 
-def test_large_buckets_are_compared_in_blocks(documents, texts, monkeypatch):
-    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 1)
+@pytest.mark.parametrize(("rows", "tile_rows", "tile_runs"), [(1, 512, 1 << 20), (3, 2, 1 << 20), (2048, 2, 100)])
+def test_large_buckets_are_compared_in_blocks_and_tiles(documents, texts, monkeypatch, rows, tile_rows, tile_runs):
+    monkeypatch.setattr(ngram_join, "_TILE_ROWS", tile_rows)
+    monkeypatch.setattr(ngram_join, "_TILE_RUNS", tile_runs)
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", rows)
     found = {row.doc_id: (row.class_id, row.n_links) for row in ngram_join.ngram_join(documents).collect()}
     assert found == all_pairs(list(enumerate(texts)))
 
