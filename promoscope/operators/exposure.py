@@ -2,21 +2,22 @@
 
 A household is exposed on a day when the day lies in any of its campaign
 windows, both ends included. Windows overlap heavily, so a plain range join
-would count a purchase once per overlapping window. Instead the windows of
-each household are first merged into disjoint intervals; a purchase then
-matches at most one interval, and the flag is a left join that can never
+would count a purchase once per overlapping window. Instead the exposed days
+of each household are joined, so the flag is a left join that can never
 multiply rows.
 
-Merged intervals are expanded to exposed household-days and joined on
-``(household_key, day)``, which spreads even a very large household over its
-shopping days; Spark broadcasts them where they are small.
+One row holds the exposed days of 64 days in a row, one bit for each. The
+table to join is then hardly larger than the windows themselves, and even a
+very large household is spread over several keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Days whose exposure one row holds, as the bits of a long.
+_SPAN_DAYS = 64
 
 
 def exposure_windows(targeting: DataFrame, campaigns: DataFrame, how: str = "inner") -> DataFrame:
@@ -35,59 +36,40 @@ def campaign_window_lengths(windows: DataFrame) -> DataFrame:
     return windows.withColumn("length", (F.col("end_day").cast("int") - F.col("start_day").cast("int")))
 
 
-def merge_windows(windows: DataFrame) -> DataFrame:
-    """Disjoint exposure intervals per household.
+def _span(day: Column) -> Column:
+    return F.floor(day / _SPAN_DAYS)
+
+
+def _place_in_span(day: Column) -> Column:
+    return F.pmod(day, F.lit(_SPAN_DAYS)).cast("int")
+
+
+def exposed_days(windows: DataFrame) -> DataFrame:
+    """Per household and span of 64 days, the exposed days as bits of ``exposed``.
 
     Windows with a NULL end or with start after end can match no day and are
-    left out. Overlapping windows of one household are merged: sorted by
-    start, a window opens a new interval when it starts after every earlier
-    window has ended. The result has columns ``household_key``,
-    ``exposed_from`` and ``exposed_to``.
+    left out. The days are put together after a shuffle, so Spark knows how
+    large the result is before it chooses how to join it.
     """
-    valid = (
-        windows.select("household_key", "start_day", "end_day")
-        .filter(
-            F.col("household_key").isNotNull()
-            & F.col("start_day").isNotNull()
-            & F.col("end_day").isNotNull()
-            & (F.col("start_day") <= F.col("end_day"))
-        )
-        .distinct()
-    )
-    ordered = Window.partitionBy("household_key").orderBy("start_day", "end_day")
-    earlier_end = F.max("end_day").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(earlier_end.isNull() | (F.col("start_day") > earlier_end), 1).otherwise(0)
-    islands = valid.withColumn("opens", opens).withColumn(
-        "island", F.sum("opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    return islands.groupBy("household_key", "island").agg(
-        F.min("start_day").alias("exposed_from"),
-        F.max("end_day").alias("exposed_to"),
-    ).drop("island")
-
-
-def exposed_days(intervals: DataFrame) -> DataFrame:
-    """Every exposed ``(household_key, day)`` of disjoint intervals, one row each."""
-    return intervals.select(
-        "household_key",
-        F.explode(F.sequence(F.col("exposed_from").cast("int"), F.col("exposed_to").cast("int"))).alias("day"),
-    ).withColumn("day", F.col("day").cast("smallint"))
+    valid = windows.where("household_key IS NOT NULL AND start_day <= end_day")
+    days = valid.select(
+        "household_key", F.explode(F.sequence(F.col("start_day").cast("int"), F.col("end_day").cast("int"))).alias("day"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _place_in_span(F.col("day")))
+    return days.groupBy("household_key", _span(F.col("day")).alias("_span")).agg(F.bit_or(bit).alias("exposed"))
 
 
 def flag_exposure(df: DataFrame, windows: DataFrame, *, column: str = "in_campaign") -> DataFrame:
     """Add ``in_campaign`` (1 or 0) to rows with ``household_key`` and ``day``.
 
-    The row count of ``df`` is preserved exactly: exposed days are distinct,
-    so a row matches at most one. A NULL day, a household never targeted or a
-    window with a NULL end gives 0. Joining on household and day also spreads
-    a household that holds very many rows over its days.
+    The row count of ``df`` is preserved exactly: a household has one row for
+    each span of days. A NULL day, a household never targeted or a window with
+    a NULL end gives 0.
     """
-    days = exposed_days(merge_windows(windows)).withColumn("_exposed", F.lit(1))
-    joined = df.join(days, ["household_key", "day"], "left")
+    days = exposed_days(windows).withColumnRenamed("exposed", "_exposed")
+    joined = df.withColumn("_span", _span(F.col("day"))).join(days, ["household_key", "_span"], "left")
+    exposed = F.getbit("_exposed", _place_in_span(F.col("day"))).cast("int")
     # The join's USING form puts key columns first; restore the original order.
-    return joined.select(
-        *[F.col(c) for c in df.columns], F.coalesce(F.col("_exposed"), F.lit(0)).alias(column)
-    )
+    return joined.select(*[F.col(c) for c in df.columns], F.coalesce(exposed, F.lit(0)).alias(column))
 
 
 def exposure_flag(transactions: DataFrame, windows: DataFrame, **kwargs) -> DataFrame:
