@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promoscope.functions.constants import CATCHALL_CATEGORY, MIN_LIFT_DAYS
+from promoscope.functions.joins import shuffled_join
 from promoscope.operators.exposure import flag_exposure
 from promoscope.schemas import RATE, SPEND
 
@@ -58,12 +59,12 @@ def daily_spend(transactions: DataFrame, products: DataFrame) -> DataFrame:
     baseline. One aggregate serves every lift definition and the household
     shopping days, so the lines are scanned and shuffled once.
 
-    The lookup is a plain join: Spark broadcasts it while it is small, and
-    splits the tasks of much-bought products where it has to shuffle.
+    Lines and lookup are both shuffled, as a large lookup compresses to a file
+    that Spark takes for small; it splits the tasks of much-bought products.
     """
     lines = transactions.select("household_key", "product_id", "day", "sales_value")
     lookup = category_lookup(products).withColumn("known", F.lit(1))
-    joined = lines.join(lookup, "product_id", "left")
+    joined = shuffled_join(lines, lookup, ["product_id"], "left")
     return joined.groupBy("household_key", "category", "known", "day").agg(F.sum("sales_value").alias("spend"))
 
 

@@ -2,7 +2,21 @@
 
 from __future__ import annotations
 
-from promoscope.operators import exposure
+import pytest
+
+from promoscope.operators import explore, exposure, lift
+from promoscope.plans.model import Silver
+
+
+@pytest.fixture()
+def silver(spark, small_dir):
+    return Silver.from_folder(spark, small_dir)
+
+
+def plan_of(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
 
 
 def test_exposed_days_take_one_row_for_many_days(spark):
@@ -12,3 +26,11 @@ def test_exposed_days_take_one_row_for_many_days(spark):
     days = spark.createDataFrame([(h, d) for h in (1, 2, 3) for d in [*range(-70, 330), None]], "household_key int, day short")
     found = {(r.household_key, r.day) for r in exposure.flag_exposure(days, windows).where("in_campaign = 1").collect()}
     assert found == {(1, d) for d in [*range(-3, 3), *range(130, 261)]}
+
+
+def test_enrichment_broadcasts_no_products(silver, capsys):
+    assert "Broadcast" not in plan_of(explore.product_enrichment(silver.transaction_data, silver.product), capsys)
+
+
+def test_daily_spend_broadcasts_no_products(silver, capsys):
+    assert "Broadcast" not in plan_of(lift.daily_spend(silver.transaction_data, silver.product), capsys)
