@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from promoscope.functions.joins import shuffled_join
 from promoscope.operators.lift import category_lookup
 from promoscope.schemas import SPEND
 
@@ -101,7 +102,7 @@ def weekly_buyers(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """
     lines = transactions.where("week_no IS NOT NULL").select("week_no", "household_key", "product_id")
     buyers = F.hll_sketch_agg("household_key", F.lit(_SKETCH_BITS)).alias("households")
-    categories = lines.join(category_lookup(products), "product_id").groupBy("week_no", "category").agg(buyers)
+    categories = shuffled_join(lines, category_lookup(products), ["product_id"]).groupBy("week_no", "category").agg(buyers)
     shoppers = lines.groupBy("week_no").agg(buyers)
     return categories.withColumn("known", F.lit(True)).unionByName(shoppers, allowMissingColumns=True)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from promoscope.operators import explore, exposure, lift
+from promoscope.operators import explore, exposure, households, lift
 from promoscope.plans.model import Silver
 
 
@@ -34,3 +34,7 @@ def test_enrichment_broadcasts_no_products(silver, capsys):
 
 def test_daily_spend_broadcasts_no_products(silver, capsys):
     assert "Broadcast" not in plan_of(lift.daily_spend(silver.transaction_data, silver.product), capsys)
+
+
+def test_weekly_buyers_broadcast_no_lines(silver, capsys):
+    assert "Broadcast" not in plan_of(households.weekly_buyers(silver.transaction_data, silver.product), capsys)
