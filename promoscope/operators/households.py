@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from promoscope.functions.joins import shuffled_join
+from promoscope.functions.joins import salted_join, shuffled_join
 from promoscope.operators.lift import category_lookup
 from promoscope.schemas import SPEND
 
@@ -84,10 +84,10 @@ def coupon_offers(transactions: DataFrame, targeting: DataFrame, campaigns: Data
         .groupBy("household_key", "product_id", "day").agg(F.sum("sales_value").alias("spend"))
     )
     before = (
-        bought.join(targets, "household_key").where(F.col("day") < F.col("start_day"))
+        salted_join(bought, targets, ["household_key"]).where(F.col("day") < F.col("start_day"))
         .groupBy("household_key", "campaign", "product_id").agg(F.sum("spend").alias("spend"))
     )
-    fitting = before.join(covered, ["campaign", "product_id"]).groupBy("household_key", "campaign", "coupon_upc").agg(
+    fitting = shuffled_join(before, covered, ["campaign", "product_id"]).groupBy("household_key", "campaign", "coupon_upc").agg(
         F.sum("spend").cast(SPEND).alias("past_spend"), F.count(F.lit(1)).alias("products_bought")).where("past_spend > 0")
     rank = F.row_number().over(Window.partitionBy("household_key", "campaign").orderBy(F.desc("past_spend"), "coupon_upc"))
     return fitting.withColumn("offer_rank", rank).where(F.col("offer_rank") <= offers).select(

@@ -38,3 +38,8 @@ def test_daily_spend_broadcasts_no_products(silver, capsys):
 
 def test_weekly_buyers_broadcast_no_lines(silver, capsys):
     assert "Broadcast" not in plan_of(households.weekly_buyers(silver.transaction_data, silver.product), capsys)
+
+
+def test_coupon_offers_broadcast_no_purchases(silver, capsys):
+    offers = households.coupon_offers(silver.transaction_data, silver.campaign_table, silver.campaign_desc, silver.coupon)
+    assert "BroadcastHashJoin [household_key" not in plan_of(offers, capsys)
