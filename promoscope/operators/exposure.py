@@ -8,7 +8,8 @@ multiply rows.
 
 One row holds the exposed days of 64 days in a row, one bit for each. The
 table to join is then hardly larger than the windows themselves, and even a
-very large household is spread over several keys.
+very large household is spread over several keys. It still grows with the
+households, so it is shuffled and never passes through one machine.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from promoscope.functions.joins import shuffled_join
+
 # Days whose exposure one row holds, as the bits of a long.
 _SPAN_DAYS = 64
 
@@ -48,8 +51,7 @@ def exposed_days(windows: DataFrame) -> DataFrame:
     """Per household and span of 64 days, the exposed days as bits of ``exposed``.
 
     Windows with a NULL end or with start after end can match no day and are
-    left out. The days are put together after a shuffle, so Spark knows how
-    large the result is before it chooses how to join it.
+    left out.
     """
     valid = windows.where("household_key IS NOT NULL AND start_day <= end_day")
     days = valid.select(
@@ -66,7 +68,7 @@ def flag_exposure(df: DataFrame, windows: DataFrame, *, column: str = "in_campai
     a NULL end gives 0.
     """
     days = exposed_days(windows).withColumnRenamed("exposed", "_exposed")
-    joined = df.withColumn("_span", _span(F.col("day"))).join(days, ["household_key", "_span"], "left")
+    joined = shuffled_join(df.withColumn("_span", _span(F.col("day"))), days, ["household_key", "_span"], "left")
     exposed = F.getbit("_exposed", _place_in_span(F.col("day"))).cast("int")
     # The join's USING form puts key columns first; restore the original order.
     return joined.select(*[F.col(c) for c in df.columns], F.coalesce(exposed, F.lit(0)).alias(column))

@@ -28,6 +28,14 @@ def test_exposed_days_take_one_row_for_many_days(spark):
     assert found == {(1, d) for d in [*range(-3, 3), *range(130, 261)]}
 
 
+def test_exposure_broadcasts_no_households(spark, capsys):
+    windows = spark.range(1, 2).selectExpr("int(id) AS household_key", "130S AS start_day", "250S AS end_day")
+    days = spark.createDataFrame([(1, 131), (1, 129), (2, 131)], "household_key int, day short")
+    flagged = exposure.flag_exposure(days, windows)
+    assert "Broadcast" not in plan_of(flagged, capsys)
+    assert sorted(map(tuple, flagged.collect())) == [(1, 129, 0), (1, 131, 1), (2, 131, 0)]
+
+
 def test_enrichment_broadcasts_no_products(silver, capsys):
     assert "Broadcast" not in plan_of(explore.product_enrichment(silver.transaction_data, silver.product), capsys)
 
