@@ -4,7 +4,8 @@ Every check returns rows of ``(table_name, check_name, columns, observed,
 expected, status)``; a few add one explanatory column. A check never raises:
 failures are reported so a refresh can record them next to its load audit.
 Checks of one table fuse their counts into a single aggregation where they
-can, and key checks pre-aggregate to distinct keys before any join.
+can, and key checks pre-aggregate to distinct keys before any join. Parent keys
+are as many as a table's rows, so they are shuffled and never broadcast.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from promoscope.functions.joins import shuffled_join
 from promoscope.schemas import SPEND
 
 PASS, FAIL, NOTE = "PASS", "FAIL", "NOTE"
@@ -136,7 +138,7 @@ def orphan_rows(child: DataFrame, keys: Sequence[str], parent: DataFrame, parent
         present = present & F.col(k).isNotNull()
     child_keys = child.filter(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     parents = parent.select(*[F.col(p).alias(k) for p, k in zip(parent_keys, keys)]).distinct()
-    orphans = child_keys.join(parents, list(keys), "left_anti")
+    orphans = shuffled_join(child_keys, parents, list(keys), "left_anti")
     return orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("_n"))
 
 
@@ -160,7 +162,7 @@ def dq_foreign_keys(child: DataFrame, table: str, parents: Mapping[str, DataFram
 
     known = reduce(DataFrame.union, [values(parent, [column]) for column, parent in parents.items()]).distinct()
     found = values(child, list(parents)).groupBy("columns", "value").agg(F.count(F.lit(1)).alias("_rows"))
-    counts = found.join(known, ["columns", "value"], "left_anti").agg(*[
+    counts = shuffled_join(found, known, ["columns", "value"], "left_anti").agg(*[
         F.coalesce(F.sum(F.when(F.col("columns") == c, F.col("_rows"))), _zero()).alias(f"_n{i}") for i, c in enumerate(parents)])
     return counts.select(F.inline(F.array(*[
         F.struct(F.lit(table).alias("table_name"), F.lit("foreign_key").alias("check_name"), F.lit(c).alias("columns"),
@@ -317,7 +319,7 @@ def dq_rows_and_foreign_keys(df: DataFrame, table: str, parents: Mapping[str, Da
     known = reduce(DataFrame.union, [
         parents[key].select(F.lit(number).cast("long").alias("_set"), F.col(key).cast("string").alias("_value"))
         for number, key in sets.items()]).dropna().distinct().withColumn("_known", F.lit(True))
-    found = grouped.withColumn("_value", value).drop(*keys).join(known, ["_set", "_value"], "left")
+    found = shuffled_join(grouped.withColumn("_value", value).drop(*keys), known, ["_set", "_value"], "left")
     orphan = F.col("_value").isNotNull() & F.col("_known").isNull()
     none = F.lit(0).cast(SPEND)
     missing = [F.coalesce(F.sum(F.when(orphan & (F.col("_set") == number), F.col("_rows"))).cast(SPEND), none) for number in sets]

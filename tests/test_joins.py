@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from promoscope.operators import explore, exposure, households, lift
+from promoscope.operators import explore, exposure, households, lift, quality
 from promoscope.plans.model import Silver
 
 
@@ -51,3 +51,13 @@ def test_weekly_buyers_broadcast_no_lines(silver, capsys):
 def test_coupon_offers_broadcast_no_purchases(silver, capsys):
     offers = households.coupon_offers(silver.transaction_data, silver.campaign_table, silver.campaign_desc, silver.coupon)
     assert "BroadcastHashJoin [household_key" not in plan_of(offers, capsys)
+
+
+def test_foreign_key_checks_broadcast_no_parent_keys(spark, capsys):
+    lines = spark.sql("SELECT * FROM VALUES (1, 7), (1, 7), (2, 8), (NULL, 9) AS lines(household_key, product_id)")
+    buyers, products = lines.where("household_key = 1"), lines.where("product_id > 7")
+    parents = {"household_key": buyers, "product_id": products}
+    for check in (quality.dq_foreign_key(lines, "lines", ["product_id"], products), quality.dq_foreign_keys(lines, "lines", parents),
+                  quality.dq_rows_and_foreign_keys(lines, "lines", parents)):
+        assert "BroadcastHashJoin" not in plan_of(check, capsys)
+        assert {r["columns"]: int(r.observed) for r in check.collect()}.items() <= {"household_key": 1, "product_id": 2}.items()
