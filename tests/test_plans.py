@@ -22,5 +22,7 @@ def test_lift_scan_reads_only_needed_columns(spark, small_dir):
 
 
 def test_exposure_flag_does_not_shuffle_sales_lines(spark, small_dir):
+    """The lines are shuffled once, to their exposed days: these grow with the households, so no machine gets them all."""
     text = plan_text(jobs.exposure_flag(spark, small_dir))
-    assert "SortMergeJoin" not in text
+    assert text.count("SortMergeJoin") == 1 and "SortMergeJoin [household_key" in text
+    assert "BroadcastHashJoin [household_key" not in text
